@@ -343,3 +343,52 @@ def inventory_state_batch(spark: SparkSession, root: str) -> DataFrame:
     """Newest stock row per product and location over the whole change feed."""
     return latest_stock_state(read_table(spark, root, "inventory_updates"))
 
+
+
+# streams -----------------------------------------------------------------------------
+# Each job runs its stream over everything that has arrived (availableNow) and
+# returns the stored table. State and progress live in the dataset's store, so
+# running the job again resumes where it stopped instead of starting over.
+
+
+def _stream_folder(spark: SparkSession, root: str, name: str) -> str:
+    return f"{store.dataset_store(spark, root)}/streams/{name}"
+
+
+def stream_inventory_state(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import streams
+
+    base = _stream_folder(spark, root, "inventory_state")
+    query = streams.inventory_state_stream(
+        spark, table_path(root, "inventory_updates"), f"{base}/table", f"{base}/checkpoint",
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return streams.read_inventory_state(spark, f"{base}/table")
+
+
+def stream_daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import streams
+
+    base = _stream_folder(spark, root, "daily_demand")
+    query = streams.daily_demand_stream(
+        spark, table_path(root, "sales_transactions"), f"{base}/table", f"{base}/checkpoint",
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    return streams.read_daily_demand(spark, f"{base}/table")
+
+
+def stream_replenishment_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from ..streaming import streams
+
+    base = _stream_folder(spark, root, "replenishment_refresh")
+    targets = RunTargets.under(f"{base}/outputs")
+    policy = Policy()
+    query = streams.replenishment_refresh_stream(
+        spark, table_path(root, "inventory_updates"), InputTables.load(spark, root),
+        f"{base}/stock_state", targets, f"{base}/checkpoint",
+        trigger={"availableNow": True}, policy=policy,
+    )
+    query.awaitTermination()
+    return sinks.read_approval_lines(spark, targets.approval_queue, [policy.submission_id])

@@ -55,13 +55,14 @@ class InputTables:
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None):
-    """A table read as a stream of files. A folder streams the files landing in
-    it; a single file streams from its folder, restricted to that file name."""
+    """A table read as a stream of files. A folder (or a glob pattern) streams
+    the files landing in it; a single file streams from its folder, restricted
+    to that file name."""
     reader = spark.readStream.schema(schemas.INPUTS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = path.rstrip("/")
-    if store.is_dir(spark, path):
+    if any(ch in path for ch in "*?[") or store.is_dir(spark, path):
         return reader.parquet(path)
     folder, _, file_name = path.rpartition("/")
     return reader.option("pathGlobFilter", file_name).parquet(folder or ".")

@@ -191,29 +191,48 @@ def unsourced_purchase_orders(recommendations: DataFrame, donors: DataFrame) ->
     )
 
 
+def _residual_values(r: Column) -> dict[str, Column]:
+    """Column values of a reduced order with remainder ``r``."""
+    values: dict[str, Column] = {c: F.col(c) for c in RECOMMENDATION_COLUMNS}
+    values["recommended_order_qty"] = trunc_long(r)
+    values["total_order_value"] = r * F.col("unit_cost")
+    values["notes"] = F.format_string(
+        "Reduced by %d units due to transfers", trunc_long(F.col("shortage_qty") - r)
+    )
+    return values
+
+
 def residual_purchase_orders(recommendations: DataFrame, state: DataFrame) -> DataFrame:
     """Orders shrunk to the shortage the transfers left uncovered. Minimum order,
     pack size and buffers no longer apply; a remainder below 1 gives 0 units."""
     r = F.col("remainder")
     left = state.filter(r > 0).select("product_id", "remainder")
     lines = sized_lines(recommendations).join(left, "product_id")
-    replaced = trunc_long(F.col("shortage_qty") - r)
+    values = _residual_values(r)
     return lines.select(
-        *[
-            trunc_long(r).alias(c) if c == "recommended_order_qty"
-            else (r * F.col("unit_cost")).alias(c) if c == "total_order_value"
-            else F.col(c)
-            for c in RECOMMENDATION_COLUMNS
-        ],
-        F.format_string("Reduced by %d units due to transfers", replaced).alias("notes"),
-        F.col("total_order_value").alias("_list_value"),
+        *[values[c].alias(c) for c in PO_COLUMNS], F.col("total_order_value").alias("_list_value")
     )
 
 
-def final_purchase_orders(unsourced: DataFrame, residual: DataFrame) -> DataFrame:
-    """Both kinds of remaining order; ``_list_value`` keeps the original value so
-    the list can follow the reorder list's order."""
-    return unsourced.withColumn("_list_value", F.col("total_order_value")).unionByName(residual)
+def final_purchase_orders(recommendations: DataFrame, state: DataFrame) -> DataFrame:
+    """Orders left after transfers, in one pass over the reorder list.
+
+    The fold state has a row exactly for the products with a donor, so one left
+    join decides each line: no state row keeps the full order (unsourced), a
+    positive remainder gives the reduced order, anything else is covered.
+    ``_list_value`` keeps the original value for the reorder list's order.
+    """
+    r = F.col("remainder")
+    joined = sized_lines(recommendations).join(
+        state.select("product_id", "remainder", F.lit(True).alias("_donated")), "product_id", "left"
+    ).filter(F.col("_donated").isNull() | (r > 0))
+    sourced = F.col("_donated").isNotNull()
+    reduced = _residual_values(r)
+    full = {c: F.col(c) for c in RECOMMENDATION_COLUMNS} | {"notes": F.lit(None).cast("string")}
+    return joined.select(
+        *[F.when(sourced, reduced[c]).otherwise(full[c]).alias(c) for c in PO_COLUMNS],
+        F.col("total_order_value").alias("_list_value"),
+    )
 
 
 def sorted_purchase_orders(final: DataFrame) -> DataFrame:

@@ -28,8 +28,9 @@ def plan_for(
 
 
 def approval_plan(spark: SparkSession, root: str) -> ReplenishmentPlan:
-    """Plan for jobs that need the whole submission: its reorder list and fold
-    are checkpointed once, so the submission's many branches stay small."""
+    """Plan for jobs downstream of the reorder list: the list and the fold are
+    checkpointed once (one row per product), so the branches that read them
+    plan against small files instead of repeating the sales and stock graph."""
     return plan_for(spark, root, cut_lineage=True)
 
 
@@ -184,39 +185,39 @@ def transferable_stock(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transfer_donors(spark: SparkSession, root: str) -> DataFrame:
-    return plan_for(spark, root).donors
+    return approval_plan(spark, root).donors
 
 
 def donor_excess(spark: SparkSession, root: str) -> DataFrame:
-    return plan_for(spark, root).donor_excess
+    return approval_plan(spark, root).donor_excess
 
 
 def transfer_economics(spark: SparkSession, root: str) -> DataFrame:
-    return plan_for(spark, root).transfer_economics
+    return approval_plan(spark, root).transfer_economics
 
 
 def transfer_allocation(spark: SparkSession, root: str) -> DataFrame:
-    return plan_for(spark, root).transfers
+    return approval_plan(spark, root).transfers
 
 
 def unsourced_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
-    return plan_for(spark, root).unsourced_orders
+    return approval_plan(spark, root).unsourced_orders
 
 
 def residual_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
-    return plan_for(spark, root).residual_orders.drop("_list_value")
+    return approval_plan(spark, root).residual_orders.drop("_list_value")
 
 
 def final_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
-    return transfers.sorted_purchase_orders(plan_for(spark, root).final_orders)
+    return transfers.sorted_purchase_orders(approval_plan(spark, root).final_orders)
 
 
 def transfer_summary(spark: SparkSession, root: str) -> DataFrame:
-    return plan_for(spark, root).transfer_summary
+    return approval_plan(spark, root).transfer_summary
 
 
 def supplier_order_totals(spark: SparkSession, root: str) -> DataFrame:
-    return plan_for(spark, root).supplier_order_totals
+    return approval_plan(spark, root).supplier_order_totals
 
 
 # approval --------------------------------------------------------------------------

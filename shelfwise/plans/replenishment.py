@@ -218,7 +218,7 @@ class ReplenishmentPlan:
     @cached_property
     def final_orders(self) -> DataFrame:
         """Final purchase orders, with ``_list_value`` kept for list order."""
-        return transfers.final_purchase_orders(self.unsourced_orders, self.residual_orders)
+        return transfers.final_purchase_orders(self.recommendations, self.allocation_state)
 
     @cached_property
     def transfer_summary(self) -> DataFrame:

@@ -61,11 +61,20 @@ def load_inventory_feed(
     return spark.read.schema(schemas.INVENTORY_CURRENT).parquet(path)
 
 
-def sales_history(rows: DataFrame) -> DataFrame:
-    """One row per transaction id, with its UTC day. Copies are identical rows,
-    so the aggregate behind ``dropDuplicates`` keeps any one of them."""
-    return rows.dropDuplicates(["transaction_id"]).withColumn(
-        "transaction_day", utc_date("transaction_date")
+def sales_history(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per transaction id, with its UTC day.
+
+    Rows are range-partitioned on (day, id): copies of a transaction are
+    identical, so they share a day and land in one task, where the aggregate
+    behind ``dropDuplicates`` keeps one of them without a second shuffle. Each
+    task then holds a contiguous run of days, so a day-partitioned write makes
+    a few large files per day rather than one small file per day and task, and
+    a busy day is split across several tasks instead of one.
+    """
+    keyed = rows.withColumn("transaction_day", utc_date("transaction_date"))
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return keyed.repartitionByRange(n, "transaction_day", "transaction_id").dropDuplicates(
+        ["transaction_day", "transaction_id"]
     )
 
 

@@ -264,10 +264,6 @@ def notification_text(spark: SparkSession, root: str) -> DataFrame:
     return approval_plan(spark, root).texts().drop("recipient_order")
 
 
-def _outbox_columns(df: DataFrame) -> DataFrame:
-    return df.select(*sinks.OUTBOX_COLUMNS)
-
-
 def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Queue the run's notifications in the outbox table and return them."""
     plan = approval_plan(spark, root)

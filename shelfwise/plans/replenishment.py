@@ -255,16 +255,17 @@ class ReplenishmentPlan:
         )
 
     # notifications ---------------------------------------------------------------
+    def recipient_rows(self, lines: DataFrame | None = None) -> DataFrame:
+        return notifications.recipient_rows(self.submission_summary(lines), self.policy)
+
     def recipients(self, lines: DataFrame | None = None) -> DataFrame:
-        return notifications.notification_recipients(self.submission_summary(lines), self.policy)
+        return notifications.notification_recipients(self.recipient_rows(lines))
 
     def texts(self, lines: DataFrame | None = None) -> DataFrame:
-        return notifications.notification_text(
-            self.recipients(lines), self.submission_summary(lines)
-        )
+        return notifications.notification_text(self.recipient_rows(lines))
 
     def outbox(self, lines: DataFrame | None = None) -> DataFrame:
-        return notifications.notification_outbox(self.recipients(lines), self.texts(lines))
+        return notifications.notification_outbox(self.recipient_rows(lines))
 
     def dashboard_alert(self, lines: DataFrame | None = None) -> DataFrame:
         return notifications.dashboard_alert(

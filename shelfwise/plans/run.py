@@ -53,17 +53,30 @@ def alert_id(policy: Policy) -> str:
 def run_replenishment(
     spark: SparkSession, tables: InputTables, targets: RunTargets, policy: Policy | None = None
 ) -> RunResult:
+    """Plan, then store lines, outbox and alert of the run's submission.
+
+    Whether anything is written is decided from the submission's one-row
+    header and summary (bounded: one row per submission), so no extra job
+    scans a result just to learn that it is empty.
+    """
     plan = ReplenishmentPlan(tables, policy, cut_lineage=True).persist_shared()
     sid = plan.policy.submission_id
     try:
-        wrote_lines = sinks.write_approval_lines(plan.approved_lines, targets.approval_queue, sid)
-        if not wrote_lines:
+        head = plan.header.first()
+        if head["transfers_recommended"] + head["purchase_orders_recommended"] == 0:
             empty = spark.createDataFrame([], sinks.schemas.APPROVAL_QUEUE)
             return RunResult(sid, empty, False, False, False)
+        sinks.write_approval_lines(
+            plan.approved_lines, targets.approval_queue, sid, known_nonempty=True
+        )
         stored = sinks.read_approval_lines(spark, targets.approval_queue, [sid])
-        wrote_outbox = sinks.write_outbox(plan.outbox(stored), targets.notification_outbox, sid)
-        wrote_alert = sinks.write_dashboard_alert(
-            plan.dashboard_alert(stored), targets.dashboard_alerts, alert_id(plan.policy)
+        critical = plan.submission_summary(stored).first()["critical_count"]
+        wrote_outbox = sinks.write_outbox(
+            plan.outbox(stored), targets.notification_outbox, sid, known_nonempty=True
+        )
+        wrote_alert = critical > 0 and sinks.write_dashboard_alert(
+            plan.dashboard_alert(stored), targets.dashboard_alerts, alert_id(plan.policy),
+            known_nonempty=True,
         )
         return RunResult(sid, stored, True, wrote_alert, wrote_outbox)
     finally:

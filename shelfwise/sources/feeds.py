@@ -61,21 +61,20 @@ def load_inventory_feed(
     return spark.read.schema(schemas.INVENTORY_CURRENT).parquet(path)
 
 
-def sales_history(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def sales_history(rows: DataFrame) -> DataFrame:
     """One row per transaction id, with its UTC day.
 
-    Rows are range-partitioned on (day, id): copies of a transaction are
-    identical, so they share a day and land in one task, where the aggregate
-    behind ``dropDuplicates`` keeps one of them without a second shuffle. Each
-    task then holds a contiguous run of days, so a day-partitioned write makes
-    a few large files per day rather than one small file per day and task, and
-    a busy day is split across several tasks instead of one.
+    Copies of a transaction are identical rows, so they share a day; the
+    aggregate behind ``dropDuplicates`` on (day, id) keeps one of them. Its
+    partial, map-side phase collapses a transaction delivered many times
+    inside each scan task, and hashing on (day, id) spreads a busy day over
+    many tasks, so neither a hot copy group nor a hot day lands in one task.
+    The day-partitioned write then sorts each task's rows by day, and adaptive
+    execution coalesces small shuffle partitions, so files stay few when the
+    data is small and large when it is not.
     """
     keyed = rows.withColumn("transaction_day", utc_date("transaction_date"))
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return keyed.repartitionByRange(n, "transaction_day", "transaction_id").dropDuplicates(
-        ["transaction_day", "transaction_id"]
-    )
+    return keyed.dropDuplicates(["transaction_day", "transaction_id"])
 
 
 def load_sales_feed(spark: SparkSession, sources: list[str] | str, target: str) -> DataFrame:

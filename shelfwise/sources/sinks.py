@@ -21,10 +21,13 @@ OUTBOX_COLUMNS = schemas.NOTIFICATION_OUTBOX.fieldNames()
 ALERT_COLUMNS = schemas.DASHBOARD_ALERTS.fieldNames()
 
 
-def write_approval_lines(lines: DataFrame, table: str, submission_id: str) -> bool:
-    """Store one submission's final lines; no lines means no write."""
+def write_approval_lines(
+    lines: DataFrame, table: str, submission_id: str, known_nonempty: bool = False
+) -> bool:
+    """Store one submission's final lines; no lines means no write. A caller
+    that already knows there are lines skips the emptiness check."""
     lines = lines.select(*QUEUE_COLUMNS)
-    if lines.isEmpty():
+    if not known_nonempty and lines.isEmpty():
         return False
     store.commit_keyed(lines, table, submission_id)
     return True
@@ -36,11 +39,13 @@ def read_approval_lines(
     return store.read_keyed(spark, table, schemas.APPROVAL_QUEUE, submission_ids)
 
 
-def write_dashboard_alert(alert: DataFrame, table: str, alert_id: str) -> bool:
+def write_dashboard_alert(
+    alert: DataFrame, table: str, alert_id: str, known_nonempty: bool = False
+) -> bool:
     """Store an alert; a failure is logged and reported, never raised."""
     try:
         alert = alert.select(*ALERT_COLUMNS)
-        if alert.isEmpty():
+        if not known_nonempty and alert.isEmpty():
             return False
         store.commit_keyed(alert, table, alert_id)
         return True
@@ -55,9 +60,11 @@ def read_dashboard_alerts(
     return store.read_keyed(spark, table, schemas.DASHBOARD_ALERTS, alert_ids)
 
 
-def write_outbox(outbox: DataFrame, table: str, submission_id: str) -> bool:
+def write_outbox(
+    outbox: DataFrame, table: str, submission_id: str, known_nonempty: bool = False
+) -> bool:
     rows = outbox.orderBy("recipient_order").select(*OUTBOX_COLUMNS)
-    if rows.isEmpty():
+    if not known_nonempty and rows.isEmpty():
         return False
     store.commit_keyed(rows, table, submission_id)
     return True

@@ -283,7 +283,8 @@ def test_recipients_pending_executive_with_critical_line(spark):
     lines = approvals.auto_approval(
         approvals.purchase_approval_records(orders, header, POLICY), header, POLICY)
     summary = approvals.submission_summary(lines, header)
-    rec = notifications.notification_recipients(summary, POLICY).orderBy("recipient_order").collect()
+    rows = notifications.recipient_rows(summary, POLICY)
+    rec = notifications.notification_recipients(rows).orderBy("recipient_order").collect()
     assert [(r["recipient_role"], r["notification_type"]) for r in rec] == [
         ("inventory_team", "summary"), ("vp_operations", "approval_required"),
         ("cfo", "approval_required"), ("ceo", "approval_required"),
@@ -291,8 +292,7 @@ def test_recipients_pending_executive_with_critical_line(spark):
     assert rec[1]["recipient_emails"] == ["vp_operations@company.com"]
     alert = notifications.dashboard_alert(lines, header, POLICY).collect()
     assert [a["alert_id"] for a in alert] == ["ALERT_APPROVAL_20261201_120000"]
-    texts = notifications.notification_text(
-        notifications.notification_recipients(summary, POLICY), summary).collect()
+    texts = notifications.notification_text(rows).collect()
     body = {t["notification_type"]: t["body"] for t in texts}
     assert "$200,000.00" in body["summary"] and "executive" in body["approval_required"]
     assert "1 items are at critical" in body["critical_alert"]
@@ -305,7 +305,8 @@ def test_recipients_auto_approved_without_critical_line(spark):
     lines = approvals.auto_approval(
         approvals.purchase_approval_records(orders, header, POLICY), header, POLICY)
     summary = approvals.submission_summary(lines, header)
-    rec = notifications.notification_recipients(summary, POLICY).collect()
+    rec = notifications.notification_recipients(
+        notifications.recipient_rows(summary, POLICY)).collect()
     assert [r["recipient_role"] for r in rec] == ["inventory_team"]
     assert notifications.dashboard_alert(lines, header, POLICY).count() == 0
 

@@ -283,3 +283,22 @@ def supplier_order_totals(final: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total_order_value"), F.lit(0.0)).alias("total_value"),
         F.count_if(F.col("priority_label") == "CRITICAL").alias("critical_lines"),
     )
+
+
+def donor_location_flows(transfers_df: DataFrame, transferable: DataFrame) -> DataFrame:
+    """Per donor location: moves shipped, distinct products, units, transfer cost
+    and savings, with the location's type and region."""
+    places = transferable.select("location_id", "location_type", "region").distinct()
+    flows = transfers_df.groupBy(
+        F.col("from_location_id").alias("location_id"), "from_location_name"
+    ).agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.count_distinct("product_id").alias("products"),
+        sum_or_zero("transfer_quantity").cast("long").alias("units"),
+        F.coalesce(F.sum("transfer_cost"), F.lit(0.0)).alias("transfer_cost"),
+        F.coalesce(F.sum("cost_savings"), F.lit(0.0)).alias("cost_savings"),
+    )
+    return flows.join(places, "location_id", "left").select(
+        "location_id", F.col("from_location_name").alias("location_name"), "location_type",
+        "region", "transfers", "products", "units", "transfer_cost", "cost_savings",
+    )

@@ -479,6 +479,18 @@ SELECT supplier_id, MAX(supplier_name) AS supplier_name, COUNT(*) AS order_lines
        COUNT(*) FILTER (WHERE priority_label = 'CRITICAL') AS critical_lines
 FROM final_po GROUP BY supplier_id""")
 
+DONOR_LOCATION_FLOWS_SQL = _with("""
+SELECT f.location_id, f.location_name, p.location_type, p.region, f.transfers, f.products,
+       f.units, f.transfer_cost, f.cost_savings
+FROM (
+  SELECT from_location_id AS location_id, from_location_name AS location_name,
+         COUNT(*) AS transfers, COUNT(DISTINCT product_id) AS products,
+         CAST(COALESCE(SUM(transfer_quantity), 0) AS BIGINT) AS units,
+         COALESCE(SUM(transfer_cost), 0.0) AS transfer_cost,
+         COALESCE(SUM(cost_savings), 0.0) AS cost_savings
+  FROM transfers GROUP BY from_location_id, from_location_name
+) f LEFT JOIN (SELECT DISTINCT location_id, location_type, region FROM transferable) p
+  ON p.location_id = f.location_id""")
 SUBMISSION_VALUE_SQL = _with("SELECT submission_id, total_value FROM submission")
 APPROVAL_TIER_SQL = _with("SELECT * FROM tier")
 TRANSFER_APPROVAL_RECORDS_SQL = _with("SELECT * FROM transfer_lines")

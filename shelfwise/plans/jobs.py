@@ -216,6 +216,10 @@ def transfer_summary(spark: SparkSession, root: str) -> DataFrame:
     return approval_plan(spark, root).transfer_summary
 
 
+def donor_location_flows(spark: SparkSession, root: str) -> DataFrame:
+    return approval_plan(spark, root).donor_location_flows
+
+
 def supplier_order_totals(spark: SparkSession, root: str) -> DataFrame:
     return approval_plan(spark, root).supplier_order_totals
 

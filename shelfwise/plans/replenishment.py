@@ -224,6 +224,10 @@ class ReplenishmentPlan:
     def transfer_summary(self) -> DataFrame:
         return transfers.transfer_summary(self.transfers, self.final_orders, self.recommendations)
 
+    @cached_property
+    def donor_location_flows(self) -> DataFrame:
+        return transfers.donor_location_flows(self.transfers, self.transferable)
+
     @cached_property
     def supplier_order_totals(self) -> DataFrame:
         return transfers.supplier_order_totals(self.final_orders)

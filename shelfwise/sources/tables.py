@@ -24,6 +24,44 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(root, name))
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Select and cast a table's declared columns (decimal costs become double,
+    integer widths are aligned); a missing column fails here, not later."""
+    schema = schemas.INPUTS[name]
+    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """An input table registered in the session catalog (Hive, Unity, Glue ...)."""
+    qualified = f"{database}.{name}" if database else name
+    return conform(spark.table(qualified), name)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str],
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """An input table read over JDBC, in parallel ranges of ``partition_column``
+    when given (e.g. product_id), then conformed to the declared schema."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions))
+        )
+    return conform(reader.load(), name)
+
+
 @dataclass(frozen=True)
 class InputTables:
     """The five tables one replenishment run reads, each read once."""
@@ -44,6 +82,14 @@ class InputTables:
             sales_transactions=read_table(spark, root, "sales_transactions"),
         )
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "InputTables":
+        return cls(
+            **{n: read_catalog_table(spark, n, database) for n in (
+                "inventory_current", "products", "suppliers", "locations", "sales_transactions"
+            )}
+        )
+
     def with_inventory(self, inventory_current: DataFrame) -> "InputTables":
         return InputTables(
             inventory_current=inventory_current,

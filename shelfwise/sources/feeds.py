@@ -69,14 +69,20 @@ def sales_history(rows: DataFrame) -> DataFrame:
     partial, map-side phase collapses a transaction delivered many times
     inside each scan task, and hashing on (day, id) spreads a busy day over
     many tasks, so neither a hot copy group nor a hot day lands in one task.
-    The day-partitioned write then sorts each task's rows by day, and adaptive
-    execution coalesces small shuffle partitions, so files stay few when the
-    data is small and large when it is not.
     """
     keyed = rows.withColumn("transaction_day", utc_date("transaction_date"))
     return keyed.dropDuplicates(["transaction_day", "transaction_id"])
 
 
+def day_layout(history: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Range-partition unique transactions on (day, id) before a day-partitioned
+    write: each task then holds a contiguous run of days and writes a few files
+    per day, and a busy day is split over several tasks by id. Ids are unique
+    after deduplication, so no range can be hot."""
+    n = partitions or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return history.repartitionByRange(n, "transaction_day", "transaction_id")
+
+
 def load_sales_feed(spark: SparkSession, sources: list[str] | str, target: str) -> DataFrame:
     """Append the transactions of ``sources`` that ``target`` lacks, partitioned
     by transaction_day, and return the whole stored table."""
@@ -91,7 +97,7 @@ def load_sales_feed(spark: SparkSession, sources: list[str] | str, target: str)
             "transaction_day", "transaction_id"
         )
         batch = batch.join(known, ["transaction_day", "transaction_id"], "left_anti")
-    batch.select(*schemas.SALES_HISTORY.fieldNames()).write.mode("append").partitionBy(
+    day_layout(batch).select(*schemas.SALES_HISTORY.fieldNames()).write.mode("append").partitionBy(
         "transaction_day"
     ).parquet(target)
     return spark.read.schema(schemas.SALES_HISTORY).parquet(target)

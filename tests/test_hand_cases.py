@@ -333,3 +333,17 @@ def test_swapped_service_levels_produce_low_and_high(spark):
     row = plan.recommendations.collect()[0]
     assert plan.stock_status.collect()[0]["stock_status"] == "low"
     assert (row["priority"], row["priority_label"]) == (2, "HIGH")
+
+
+def test_remainder_below_one_gives_zero_units_with_value(spark):
+    schema = ("product_id long, location_id string, location_name string, transferrable_qty long, "
+              "shortage_qty double, avg_daily_demand double, unit_cost double, "
+              "priority_label string, excess_qty double, donor_rank int")
+    ranked = spark.createDataFrame(
+        [(1, "wh_01", "Warehouse 1", 20, 10.5, 1.0, 4.0, "CRITICAL", 10.25, 1)], schema)
+    state = transfers.allocation_state(ranked, POLICY)
+    assert [m["transfer_quantity"] for m in transfers.transfer_allocation(state, POLICY).collect()] == [10]
+    line = _line(spark, shortage=10.5, unit_cost=4.0, qty=40)
+    residual = transfers.residual_purchase_orders(line, state).collect()
+    assert [(r["recommended_order_qty"], r["total_order_value"], r["notes"]) for r in residual] == [
+        (0, 1.0, "Reduced by 10 units due to transfers")]

@@ -17,11 +17,15 @@ from ..policy import Policy
 def counted_sales(sales: DataFrame, policy: Policy) -> DataFrame:
     """Sales rows that count as demand: type exactly 'sale', dated from midnight
     UTC history_days before as_of on (no upper bound). Both predicates reach
-    the Parquet scan."""
-    return sales.filter(
+    the Parquet scan; on the stored, day-partitioned sales history the same
+    window on ``transaction_day`` also prunes whole day folders."""
+    counted = sales.filter(
         (F.col("transaction_type") == "sale")
         & (F.col("transaction_date") >= F.lit(policy.history_start))
     )
+    if "transaction_day" in sales.columns:
+        counted = counted.filter(F.col("transaction_day") >= F.lit(policy.history_start.date()))
+    return counted
 
 
 def daily_demand(sales: DataFrame, policy: Policy) -> DataFrame:

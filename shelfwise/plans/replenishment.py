@@ -40,11 +40,20 @@ class ReplenishmentPlan:
     """
 
     def __init__(
-        self, tables: InputTables, policy: Policy | None = None, cut_lineage: bool = False
+        self,
+        tables: InputTables,
+        policy: Policy | None = None,
+        cut_lineage: bool = False,
+        daily_demand: DataFrame | None = None,
     ):
+        """``daily_demand`` may be a maintained table (product_id,
+        transaction_date, daily_demand) such as the one the daily-demand stream
+        keeps; the plan then reads it instead of aggregating raw sales, which
+        is what keeps a frequent refresh cheap on a long sales history."""
         self.tables = tables
         self.policy = policy or Policy()
         self.cut_lineage = cut_lineage
+        self._daily_demand = daily_demand
         self._persisted: list[DataFrame] = []
 
     def _cut(self, df: DataFrame) -> DataFrame:
@@ -103,6 +112,8 @@ class ReplenishmentPlan:
     # demand ---------------------------------------------------------------------
     @cached_property
     def daily_demand(self) -> DataFrame:
+        if self._daily_demand is not None:
+            return self._daily_demand.select("product_id", "transaction_date", "daily_demand")
         return demand.daily_demand(self.tables.sales_transactions, self.policy)
 
     @cached_property

@@ -51,7 +51,11 @@ def alert_id(policy: Policy) -> str:
 
 
 def run_replenishment(
-    spark: SparkSession, tables: InputTables, targets: RunTargets, policy: Policy | None = None
+    spark: SparkSession,
+    tables: InputTables,
+    targets: RunTargets,
+    policy: Policy | None = None,
+    daily_demand: DataFrame | None = None,
 ) -> RunResult:
     """Plan, then store lines, outbox and alert of the run's submission.
 
@@ -59,7 +63,8 @@ def run_replenishment(
     header and summary (bounded: one row per submission), so no extra job
     scans a result just to learn that it is empty.
     """
-    plan = ReplenishmentPlan(tables, policy, cut_lineage=True).persist_shared()
+    plan = ReplenishmentPlan(tables, policy, cut_lineage=True, daily_demand=daily_demand)
+    plan.persist_shared()
     sid = plan.policy.submission_id
     try:
         head = plan.header.first()

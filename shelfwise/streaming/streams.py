@@ -116,9 +116,14 @@ def replenishment_refresh_stream(
     trigger: dict | None = None,
     policy: Policy | None = None,
     max_files_per_trigger: int | None = None,
+    daily_demand_table: str | None = None,
 ) -> StreamingQuery:
     """Each batch: merge the changes into the stored stock table (seeded from
-    ``tables.inventory_current``) and rerun the plan on the merged table."""
+    ``tables.inventory_current``) and rerun the plan on the merged table.
+
+    With ``daily_demand_table`` (the table ``daily_demand_stream`` keeps) each
+    batch reads the maintained daily demand instead of re-aggregating the raw
+    sales history."""
     policy = policy or Policy()
     stream = read_stream(spark, source, "inventory_updates", max_files_per_trigger)
     changes = stream
@@ -128,8 +133,9 @@ def replenishment_refresh_stream(
         merged = feeds.merge_inventory_changes(
             session, state_target, batch, initial=tables.inventory_current
         )
+        demand = read_daily_demand(session, daily_demand_table) if daily_demand_table else None
         run_replenishment(
-            session, tables.with_inventory(merged.select(*STOCK_COLUMNS)), targets, policy
+            session, tables.with_inventory(merged.select(*STOCK_COLUMNS)), targets, policy, demand
         )
 
     writer = (

@@ -77,3 +77,45 @@ def test_refresh_stream_equals_run_on_merged_stock(spark, tmp_path, store_dir):
     got = sinks.read_approval_lines(spark, targets.approval_queue, [policy.submission_id])
     want = jobs.stream_replenishment_refresh(spark, root)
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_refresh_can_read_maintained_daily_demand(spark, tmp_path, store_dir):
+    root = data_dir("sf0.001")
+    demand_target = str(tmp_path / "demand")
+    streams.daily_demand_stream(
+        spark, root + "/sales_transactions.parquet", demand_target, str(tmp_path / "dckpt"),
+        AVAILABLE_NOW,
+    ).awaitTermination()
+    targets = RunTargets.under(str(tmp_path / "outputs"))
+    streams.replenishment_refresh_stream(
+        spark, root + "/inventory_updates.parquet", InputTables.load(spark, root),
+        str(tmp_path / "stock"), targets, str(tmp_path / "ckpt"), AVAILABLE_NOW,
+        daily_demand_table=demand_target,
+    ).awaitTermination()
+    got = sinks.read_approval_lines(spark, targets.approval_queue, [Policy().submission_id])
+    want = jobs.stream_replenishment_refresh(spark, root)
+    assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_plan_over_stored_sales_history_prunes_days(spark, store_dir):
+    import contextlib
+    import io
+
+    from shelfwise.plans.replenishment import ReplenishmentPlan
+
+    root = data_dir("sf0.001")
+    history = jobs.sales_feed_load(spark, root)
+    tables = InputTables.load(spark, root)
+    plan = ReplenishmentPlan(InputTables(
+        tables.inventory_current, tables.products, tables.suppliers, tables.locations, history))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        plan.daily_demand.explain("formatted")
+    assert "PartitionFilters: [isnotnull(transaction_day" in out.getvalue()
+    # the stored history holds each transaction once, so repeated deliveries,
+    # which the raw feed counts, are counted once here
+    from shelfwise.operators.demand import daily_demand
+
+    once = daily_demand(read_table(spark, root, "sales_transactions").dropDuplicates(
+        ["transaction_id"]), Policy())
+    assert normalise(plan.daily_demand.collect()) == normalise(once.collect())

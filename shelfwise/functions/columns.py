@@ -66,10 +66,6 @@ def sum_or_zero(c: Column | str) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0))
 
 
-def count_where(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def money(c: Column | str) -> Column:
     """Money as text with thousands separators and two decimals: $1,234.12."""
     return F.concat(F.lit("$"), F.format_number(col(c), 2))

@@ -16,15 +16,12 @@ session without either gets a fresh temporary folder, as in tests.
 from __future__ import annotations
 
 import hashlib
-import logging
 import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-log = logging.getLogger(__name__)
-
 STORE_CONF = "shelfwise.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _COMMIT = re.compile(r"^commit-(\d{12})$")

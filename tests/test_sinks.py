@@ -60,3 +60,50 @@ def test_feed_loads_are_repeatable(spark, store_dir):
     assert jobs.inventory_feed_load(spark, root).count() == inv
     merged = {tuple(r) for r in jobs.inventory_change_merge(spark, root).collect()}
     assert {tuple(r) for r in jobs.inventory_change_merge(spark, root).collect()} == merged
+
+
+def _parts(spark, root, name, key, n, folder):
+    from shelfwise.sources.tables import read_table
+
+    df = read_table(spark, root, name)
+    paths = []
+    for i in range(n):
+        path = os.path.join(folder, f"{name}-{i}")
+        df.filter(df[key] % n == i).write.parquet(path)
+        paths.append(path)
+    return paths
+
+
+def test_sales_batches_in_any_order_give_the_full_table(spark, store_dir, tmp_path):
+    from compare import normalise
+    from shelfwise.sources import feeds
+
+    root = data_dir("odd")
+    parts = _parts(spark, root, "sales_transactions", "transaction_id", 3, str(tmp_path))
+    target = os.path.join(store_dir, "sales")
+    feeds.load_sales_feed(spark, [parts[2], parts[0]], target)
+    feeds.load_sales_feed(spark, parts[1], target)
+    got = feeds.load_sales_feed(spark, parts, target).collect()  # everything again
+    want = jobs.sales_feed_load(spark, root).collect()
+    assert normalise(got) == normalise(want)
+
+
+def test_change_batches_in_any_order_give_the_same_merge(spark, store_dir, tmp_path):
+    from compare import normalise
+    from shelfwise.sources import feeds
+    from shelfwise.sources.tables import read_table
+
+    root = data_dir("odd")
+    current = read_table(spark, root, "inventory_current")
+    parts = _parts(spark, root, "inventory_updates", "update_id", 2, str(tmp_path))
+    schema = read_table(spark, root, "inventory_updates").schema
+    batches = [spark.read.schema(schema).parquet(p) for p in parts]
+    forward, backward = os.path.join(store_dir, "fwd"), os.path.join(store_dir, "bwd")
+    for b in batches:
+        feeds.merge_inventory_changes(spark, forward, b, initial=current)
+    for b in reversed(batches + batches):  # each batch twice, reversed
+        feeds.merge_inventory_changes(spark, backward, b, initial=current)
+    a = normalise(store.read_latest(spark, forward, feeds.schemas.INVENTORY_STATE).collect())
+    b = normalise(store.read_latest(spark, backward, feeds.schemas.INVENTORY_STATE).collect())
+    whole = normalise(jobs.inventory_change_merge(spark, root).collect())
+    assert a == b == whole

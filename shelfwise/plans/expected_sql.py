@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating what the jobs return, for testing them.
+"""Expected-result SQL (DuckDB) stating what the jobs return, for testing them.
 
 Each constant is one self-contained statement over the input tables registered
 as views under their own names, with the default policy written out as

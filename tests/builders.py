@@ -1,4 +1,4 @@
-"""Small typed input tables built inside tests."""
+"""Small typed input tables built inside tests; every row here is made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference rows, order-insensitively."""
+"""Comparing Spark results with expected rows, order-insensitively."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every exact job agrees with its reference SQL (DuckDB) on the shipped datasets.
+"""Every exact job agrees with its expected-result SQL (DuckDB) on the shipped datasets.
 
 ``odd`` holds nulls, repeated rows and repeated keys; sf0.001 is the smallest
 regular size. The comparison ignores row order, parses JSON text, and rounds
@@ -30,7 +30,7 @@ def dataset(request):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_job_matches_reference_sql(spark, store_dir, dataset, name):
+def test_job_matches_expected_sql(spark, store_dir, dataset, name):
     root, con = dataset
     sql = getattr(expected_sql, name.upper() + "_SQL")
     assert_same(spark_rows(getattr(jobs, name)(spark, root)), duck_rows(con, sql), name)

@@ -83,15 +83,11 @@ def reorder_point(safety: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def network_availability(
-    points: DataFrame, warehouses: DataFrame, stores: DataFrame
-) -> DataFrame:
-    """Fresh available units per analysed product in warehouses, stores and total."""
-    w = warehouses.select("product_id", F.col("total_available").alias("total_available_warehouse"))
-    s = stores.select("product_id", F.col("total_available").alias("total_available_store"))
+def network_availability(points: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Fresh available units per analysed product in warehouses, stores and total,
+    from ``inventory.network_rollup``; products without stock rows stay."""
     return (
-        points.join(w, "product_id", "left")
-        .join(s, "product_id", "left")
+        points.join(rollup, "product_id", "left")
         .select(
             "product_id", "avg_daily_demand", "safety_stock_standard", "safety_stock_high",
             "safety_stock_critical", "reorder_point", "total_available_warehouse",

@@ -136,6 +136,26 @@ def store_alerts(flags: DataFrame) -> DataFrame:
     )
 
 
+def network_rollup(snapshot: DataFrame) -> DataFrame:
+    """Per product, fresh available units in warehouses and in stores, each null
+    when the product has no row of that type: both rollups in one aggregate,
+    so the snapshot is shuffled once."""
+    kind, avail = F.col("location_type"), F.col("quantity_available")
+
+    def part(name: str) -> F.Column:
+        here = kind == name
+        return F.when(F.count_if(here) > 0, F.coalesce(F.sum(F.when(here, avail)), F.lit(0)))
+
+    return (
+        snapshot.filter(kind.isin("warehouse", "store"))
+        .groupBy("product_id")
+        .agg(
+            part("warehouse").cast("long").alias("total_available_warehouse"),
+            part("store").cast("long").alias("total_available_store"),
+        )
+    )
+
+
 # stock reports ----------------------------------------------------------------
 
 

@@ -131,7 +131,7 @@ class ReplenishmentPlan:
     @cached_property
     def network_availability(self) -> DataFrame:
         return demand.network_availability(
-            self.reorder_point, self.warehouse_summary, self.store_summary
+            self.reorder_point, inventory.network_rollup(self.snapshot)
         )
 
     @cached_property

@@ -64,23 +64,25 @@ def load_inventory_feed(
 def sales_history(rows: DataFrame) -> DataFrame:
     """One row per transaction id, with its UTC day.
 
-    Copies of a transaction are identical rows, so they share a day; the
-    aggregate behind ``dropDuplicates`` on (day, id) keeps one of them. Its
-    partial, map-side phase collapses a transaction delivered many times
-    inside each scan task, and hashing on (day, id) spreads a busy day over
-    many tasks, so neither a hot copy group nor a hot day lands in one task.
+    Repeated deliveries of a transaction are identical rows, so removing
+    duplicate rows keeps one row per transaction id. ``distinct`` groups on the
+    row itself, which Spark runs as a hash aggregate with a partial, map-side
+    phase: a transaction delivered many times collapses inside each scan task,
+    and hashing on the whole row spreads a busy day over many tasks. (Keeping
+    the first row per id instead would need a sort-based aggregate.)
     """
-    keyed = rows.withColumn("transaction_day", utc_date("transaction_date"))
-    return keyed.dropDuplicates(["transaction_day", "transaction_id"])
+    return rows.withColumn("transaction_day", utc_date("transaction_date")).distinct()
 
 
-def day_layout(history: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Range-partition unique transactions on (day, id) before a day-partitioned
-    write: each task then holds a contiguous run of days and writes a few files
-    per day, and a busy day is split over several tasks by id. Ids are unique
-    after deduplication, so no range can be hot."""
-    n = partitions or int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return history.repartitionByRange(n, "transaction_day", "transaction_id")
+def day_layout(history: DataFrame) -> DataFrame:
+    """Lay unique transactions out by day before a day-partitioned write.
+
+    The ``rebalance`` hint hashes rows on the day, so each day is written as a
+    few files, and lets adaptive execution split a day whose partition grows
+    too large into several tasks, and merge small ones, at run time, without a
+    sampling pass over the data.
+    """
+    return history.hint("rebalance", "transaction_day")
 
 
 def load_sales_feed(spark: SparkSession, sources: list[str] | str, target: str) -> DataFrame:

@@ -59,7 +59,9 @@ def test_hot_copy_group_collapses_before_the_shuffle(spark):
     rows = _sales()
     history = sales_history(frame(spark, "sales_transactions", rows).repartition(16))
     plan = explain(history)
-    assert plan.index("partial_first(") > plan.index("Exchange hashpartitioning")
+    # a hash (not sort) aggregate, with its partial phase below the shuffle
+    assert "SortAggregate" not in plan
+    assert plan.rindex("HashAggregate") > plan.index("Exchange hashpartitioning")
     got = Counter(r["transaction_id"] for r in history.collect())
     assert got[999_999] == 1 and len(got) == len({r[0] for r in rows})
 

@@ -70,6 +70,8 @@ NOTIFICATION_OUTBOX = _struct(
 
 INVENTORY_STATE = _struct(*_STOCK_FIELDS, ("source_update_id", _L))
 
+INVENTORY_QUARANTINE = _struct(*_STOCK_FIELDS, ("reason", _S))
+
 SALES_HISTORY = _struct(
     ("transaction_id", _L), ("product_id", _L), ("transaction_date", _TS),
     ("quantity", _L), ("transaction_type", _S), ("transaction_day", T.DateType()),

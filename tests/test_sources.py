@@ -34,3 +34,36 @@ def test_conform_rejects_missing_columns(spark):
 def test_declared_schema_is_kept_on_read(spark):
     df = read_table(spark, data_dir("sf0.001"), "inventory_current")
     assert df.schema == schemas.INVENTORY_CURRENT
+
+
+def test_feed_load_fails_on_a_type_mismatch(spark, store_dir, tmp_path):
+    from shelfwise.sources import feeds
+
+    # made-up stock file whose quantities arrive as text
+    bad = str(tmp_path / "inventory_current.parquet")
+    spark.createDataFrame(
+        [(1, "SKU-1", "Item", "wh_01", "warehouse", "12", "0", "12", None, True)],
+        "product_id long, sku string, product_name string, location_id string, "
+        "location_type string, quantity_on_hand string, quantity_reserved string, "
+        "quantity_available string, last_updated timestamp, is_active boolean",
+    ).write.parquet(bad)
+    with pytest.raises(Exception):
+        feeds.load_inventory_feed(spark, bad, str(tmp_path / "ok"), str(tmp_path / "bad")).collect()
+
+
+def test_quarantine_keeps_every_copy_with_a_reason(spark, store_dir, tmp_path):
+    from builders import stock
+    from shelfwise.sources import feeds
+
+    rows = [stock(1, "wh_01", "warehouse", 5)] * 3 + [stock(2, "wh_01", "warehouse", 5)]
+    rows.append((None, "s", "n", "wh_02", "warehouse", 1, 0, 1, None, True))
+    src = str(tmp_path / "inventory_current.parquet")
+    spark.createDataFrame(rows, schemas.INVENTORY_CURRENT).write.parquet(src)
+    valid = feeds.load_inventory_feed(spark, src, str(tmp_path / "ok"), str(tmp_path / "q"))
+    assert [r["product_id"] for r in valid.collect()] == [2]
+    from shelfwise.sources import store
+
+    quarantined = store.read_latest(
+        spark, str(tmp_path / "q"), schemas.INVENTORY_QUARANTINE).collect()
+    assert sorted((r["product_id"] or 0, r["reason"]) for r in quarantined) == [
+        (0, "null key"), (1, "repeated key"), (1, "repeated key"), (1, "repeated key")]

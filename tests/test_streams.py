@@ -119,3 +119,20 @@ def test_plan_over_stored_sales_history_prunes_days(spark, store_dir):
     once = daily_demand(read_table(spark, root, "sales_transactions").dropDuplicates(
         ["transaction_id"]), Policy())
     assert normalise(plan.daily_demand.collect()) == normalise(once.collect())
+
+
+def test_refresh_stream_resumes_after_a_restart(spark, tmp_path, store_dir):
+    root = data_dir("sf0.001")
+    landing = _landing(tmp_path)
+    targets = RunTargets.under(str(tmp_path / "outputs"))
+    args = (InputTables.load(spark, root), str(tmp_path / "stock"), targets,
+            str(tmp_path / "ckpt"), AVAILABLE_NOW, Policy())
+    _split(spark, root, "inventory_updates", landing, 3, [2])
+    streams.replenishment_refresh_stream(spark, landing + "/*/*.parquet", *args).awaitTermination()
+    _split(spark, root, "inventory_updates", landing, 3, [0, 1])
+    query = streams.replenishment_refresh_stream(spark, landing + "/*/*.parquet", *args)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 1
+    got = sinks.read_approval_lines(spark, targets.approval_queue, [Policy().submission_id])
+    want = jobs.stream_replenishment_refresh(spark, root)
+    assert normalise(got.collect()) == normalise(want.collect())

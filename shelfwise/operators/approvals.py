@@ -57,10 +57,12 @@ def submission_header(summary: DataFrame, policy: Policy) -> DataFrame:
 
 
 def submission_value(header: DataFrame) -> DataFrame:
+    """The submission id and its total value (transfer cost plus remaining order value)."""
     return header.select("submission_id", "total_value")
 
 
 def approval_tier(header: DataFrame) -> DataFrame:
+    """The submission with its approval level, approvers and the threshold it exceeded."""
     return header.select("submission_id", "total_value", "approval_level", "approvers", "threshold")
 
 
@@ -72,6 +74,7 @@ def _with_tier(lines: DataFrame, header: DataFrame, policy: Policy) -> DataFrame
 
 
 def transfer_approval_records(transfers: DataFrame, header: DataFrame, policy: Policy) -> DataFrame:
+    """One pending approval line per recommended transfer, with JSON metadata."""
     meta = F.to_json(
         F.struct(
             F.col("cost_savings").alias("cost_savings"),
@@ -100,6 +103,7 @@ def transfer_approval_records(transfers: DataFrame, header: DataFrame, policy: P
 
 
 def purchase_approval_records(orders: DataFrame, header: DataFrame, policy: Policy) -> DataFrame:
+    """One pending approval line per remaining purchase order, with JSON metadata."""
     meta = F.to_json(
         F.struct(
             F.col("supplier_name").alias("supplier_name"),
@@ -130,6 +134,7 @@ def purchase_approval_records(orders: DataFrame, header: DataFrame, policy: Poli
 
 
 def approval_queue(transfer_lines: DataFrame, purchase_lines: DataFrame) -> DataFrame:
+    """Transfer and purchase lines in one table; columns a type does not use are null."""
     return transfer_lines.select(*QUEUE_COLUMNS).unionByName(purchase_lines.select(*QUEUE_COLUMNS))
 
 

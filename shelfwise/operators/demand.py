@@ -113,6 +113,7 @@ def stock_status(availability: DataFrame) -> DataFrame:
 
 
 def stock_status_summary(status: DataFrame, policy: Policy) -> DataFrame:
+    """One row: analysed products per status, mean and total standard safety stock, and the policy used."""
     s = F.col("stock_status")
     return status.agg(
         F.count(F.lit(1)).alias("products_analyzed"),

@@ -84,6 +84,7 @@ def warehouse_days_of_supply(turnover: DataFrame) -> DataFrame:
 
 
 def warehouse_summary(turnover: DataFrame) -> DataFrame:
+    """Per product: warehouse units on hand, available and reserved, and warehouse rows."""
     return turnover.groupBy("product_id").agg(
         sum_or_zero("quantity_on_hand").cast("long").alias("total_on_hand"),
         sum_or_zero("quantity_available").cast("long").alias("total_available"),
@@ -93,6 +94,7 @@ def warehouse_summary(turnover: DataFrame) -> DataFrame:
 
 
 def warehouse_metrics(turnover: DataFrame) -> DataFrame:
+    """One row: warehouses, products, units on hand and the unweighted mean turnover ratio."""
     return turnover.agg(
         F.count_distinct("location_id").alias("warehouse_count"),
         F.count_distinct("product_id").alias("total_products"),
@@ -117,6 +119,7 @@ def store_risk_flags(snapshot: DataFrame, policy: Policy) -> DataFrame:
 
 
 def store_summary(flags: DataFrame) -> DataFrame:
+    """Per product: store units, stores at risk, stores overstocked and store rows."""
     return flags.groupBy("product_id").agg(
         sum_or_zero("quantity_on_hand").cast("long").alias("total_on_hand"),
         sum_or_zero("quantity_available").cast("long").alias("total_available"),
@@ -128,6 +131,7 @@ def store_summary(flags: DataFrame) -> DataFrame:
 
 
 def store_alerts(flags: DataFrame) -> DataFrame:
+    """One row: stores, products, stockout risks and overstocks across the network."""
     return flags.agg(
         F.count_distinct("location_id").alias("store_count"),
         F.count_distinct("product_id").alias("total_products"),

@@ -37,6 +37,9 @@ def _long_format(wide: DataFrame, checks: list[str], total: str) -> DataFrame:
 def inventory_quality_report(
     inventory: DataFrame, products: DataFrame, locations: DataFrame, policy: Policy
 ) -> DataFrame:
+    """Current stock rows failing each check: null or negative quantities,
+    available not equal to on hand minus reserved, unknown location or product,
+    location-type variants, inactive rows and counts stamped after as_of."""
     on_hand, reserved, avail = (
         F.col("quantity_on_hand"), F.col("quantity_reserved"), F.col("quantity_available")
     )
@@ -68,6 +71,7 @@ def inventory_quality_report(
 
 
 def sales_quality_report(sales: DataFrame, products: DataFrame, policy: Policy) -> DataFrame:
+    """Rows failing each sales check: repeated deliveries, null or non-positive quantities, type spelling variants, future dates and unknown products."""
     q, kind = F.col("quantity"), F.col("transaction_type")
     per_product = sales.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_rows"),

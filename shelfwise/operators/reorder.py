@@ -111,6 +111,7 @@ def _priority(status: F.Column) -> tuple[F.Column, F.Column]:
 
 
 def reorder_priority(candidates: DataFrame) -> DataFrame:
+    """Numeric priority and label per candidate: critical 1, low 2, adequate 3."""
     number, label = _priority(F.col("stock_status"))
     return candidates.select(
         "product_id", "stock_status", number.alias("priority"), label.alias("priority_label")
@@ -122,6 +123,7 @@ def _delivery(lead: F.Column, policy: Policy) -> F.Column:
 
 
 def expected_delivery(terms: DataFrame, policy: Policy) -> DataFrame:
+    """Run date plus the product's lead time, as YYYY-MM-DD text."""
     return terms.select(
         "product_id", "lead_time_days",
         _delivery(F.col("lead_time_days"), policy).alias("expected_delivery_date"),
@@ -167,6 +169,7 @@ def list_order(value_col: str = "total_order_value") -> list[F.Column]:
 
 
 def sorted_recommendations(recommendations: DataFrame) -> DataFrame:
+    """The reorder list in its presentation order."""
     return recommendations.orderBy(*list_order())
 
 

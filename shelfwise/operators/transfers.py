@@ -62,6 +62,7 @@ def transfer_donors(recommendations: DataFrame, transferable: DataFrame) -> Data
 
 
 def excess_qty(policy: Policy) -> Column:
+    """Transferable units beyond target_days_of_supply of the product's mean demand, at least 0."""
     return max_or_null(
         F.col("transferrable_qty")
         - F.lit(policy.target_days_of_supply) * F.col("avg_daily_demand"),
@@ -236,6 +237,7 @@ def final_purchase_orders(recommendations: DataFrame, state: DataFrame) -> DataF
 
 
 def sorted_purchase_orders(final: DataFrame) -> DataFrame:
+    """Remaining purchase orders in the reorder list's order, by original value."""
     return final.orderBy(*list_order("_list_value")).select(*PO_COLUMNS)
 
 

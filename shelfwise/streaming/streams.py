@@ -48,6 +48,7 @@ def inventory_state_stream(
     policy: Policy | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Keep ``target`` holding the newest update per product and location."""
     stream = read_stream(spark, source, "inventory_updates", max_files_per_trigger)
     newest = latest_stock_state(stream)
 
@@ -78,6 +79,7 @@ def daily_demand_stream(
     policy: Policy | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Keep ``target`` holding per-product daily demand over the history window."""
     policy = policy or Policy()
     stream = read_stream(spark, source, "sales_transactions", max_files_per_trigger)
     sums = (

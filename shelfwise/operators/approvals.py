@@ -1,9 +1,10 @@
 """Approval: one submission per run, its tier, its queue lines and their status.
 
-A submission is a group key, so the same functions serve a job that handles
-many submissions. The submission header is one row per submission; it is the
-only side joined by broadcast, and its size is bounded by the number of
-submissions, not by the data.
+A run's lines are stamped with its submission id; everything after that
+groups or joins by ``submission_id``, so stored lines of several submissions
+can be approved, summarised and notified together. The submission header is
+one row per submission; it is the only side joined by broadcast, and its size
+is bounded by the number of submissions, not by the data.
 """
 
 from __future__ import annotations

@@ -107,3 +107,35 @@ def test_change_batches_in_any_order_give_the_same_merge(spark, store_dir, tmp_p
     b = normalise(store.read_latest(spark, backward, feeds.schemas.INVENTORY_STATE).collect())
     whole = normalise(jobs.inventory_change_merge(spark, root).collect())
     assert a == b == whole
+
+
+def test_outbox_matches_recipients_and_summary(spark, store_dir):
+    """Notifications have no SQL statement (the body wording is free): check them
+    against the recipients and the submission summary row by row."""
+    root = data_dir("sf0.01")
+    outbox = {r["notification_id"]: r for r in jobs.notification_outbox(spark, root).collect()}
+    recipients = jobs.notification_recipients(spark, root).collect()
+    summary = jobs.submission_summary(spark, root).collect()[0]
+    totals = jobs.transfer_summary(spark, root).collect()[0]
+    assert len(outbox) == len(recipients)
+    subjects = {
+        "approval_required": "ACTION REQUIRED: Inventory Approval Request ",
+        "critical_alert": "URGENT: Critical Inventory Items Require Attention - ",
+        "summary": "Stock Replenishment Summary - ",
+    }
+    for r in recipients:
+        note = outbox[f"{r['submission_id']}_{r['recipient_role']}"]
+        assert note["recipient_emails"] == r["recipient_emails"]
+        assert note["status"] == "queued" and note["sent_at"] is None
+        assert note["subject"] == subjects[r["notification_type"]] + r["submission_id"]
+        body = note["body"]
+        for fact in (summary["submission_id"], summary["status"],
+                     f"${summary['total_value']:,.2f}", str(totals["transfers_recommended"]),
+                     str(totals["purchase_orders_recommended"]), str(totals["units_via_transfer"]),
+                     str(totals["units_via_purchase"]),
+                     f"${totals['cost_savings_from_transfers']:,.2f}"):
+            assert fact in body, (fact, body)
+        if r["notification_type"] == "approval_required":
+            assert summary["approval_level"] in body
+        if r["notification_type"] == "critical_alert":
+            assert f"{r['critical_count']} items" in body

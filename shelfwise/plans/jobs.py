@@ -17,6 +17,7 @@ from ..operators.changes import latest_stock_state
 from ..policy import Policy
 from ..sources import feeds, sinks, store
 from ..sources.tables import InputTables, read_table, table_path
+from ..streaming import streams
 from .replenishment import ReplenishmentPlan
 from .run import RunTargets, alert_id, run_replenishment
 
@@ -315,6 +316,8 @@ def replenishment_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def inventory_feed_load(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the current stock table (quarantining null or repeated keys) and
+    return the validated table as stored."""
     base = store.dataset_store(spark, root)
     return feeds.load_inventory_feed(
         spark, table_path(root, "inventory_current"),
@@ -323,6 +326,8 @@ def inventory_feed_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_feed_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load sales into the day-partitioned history, once per transaction, and
+    return the whole stored history."""
     base = store.dataset_store(spark, root)
     return feeds.load_sales_feed(
         spark, table_path(root, "sales_transactions"), f"{base}/sales_history"
@@ -345,7 +350,6 @@ def inventory_state_batch(spark: SparkSession, root: str) -> DataFrame:
     return latest_stock_state(read_table(spark, root, "inventory_updates"))
 
 
-
 # streams -----------------------------------------------------------------------------
 # Each job runs its stream over everything that has arrived (availableNow) and
 # returns the stored table. State and progress live in the dataset's store, so
@@ -357,8 +361,6 @@ def _stream_folder(spark: SparkSession, root: str, name: str) -> str:
 
 
 def stream_inventory_state(spark: SparkSession, root: str) -> DataFrame:
-    from ..streaming import streams
-
     base = _stream_folder(spark, root, "inventory_state")
     query = streams.inventory_state_stream(
         spark, table_path(root, "inventory_updates"), f"{base}/table", f"{base}/checkpoint",
@@ -369,8 +371,6 @@ def stream_inventory_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_demand(spark: SparkSession, root: str) -> DataFrame:
-    from ..streaming import streams
-
     base = _stream_folder(spark, root, "daily_demand")
     query = streams.daily_demand_stream(
         spark, table_path(root, "sales_transactions"), f"{base}/table", f"{base}/checkpoint",
@@ -381,8 +381,6 @@ def stream_daily_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_replenishment_refresh(spark: SparkSession, root: str) -> DataFrame:
-    from ..streaming import streams
-
     base = _stream_folder(spark, root, "replenishment_refresh")
     targets = RunTargets.under(f"{base}/outputs")
     policy = Policy()

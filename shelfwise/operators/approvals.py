@@ -1,10 +1,11 @@
 """Approval: one submission per run, its tier, its queue lines and their status.
 
-A run's lines are stamped with its submission id; everything after that
-groups or joins by ``submission_id``, so stored lines of several submissions
-can be approved, summarised and notified together. The submission header is
-one row per submission; it is the only side joined by broadcast, and its size
-is bounded by the number of submissions, not by the data.
+A run makes one submission. Its header (id, total value, tier and plan
+totals) is one row by construction, since it comes from a global aggregate;
+run-level values reach each line as scalar subqueries, which Spark evaluates
+once and inlines, so no line is joined to anything. The submission summary is
+one aggregate over the header row and its lines grouped by ``submission_id``,
+so stored lines of several submissions can be summarised together.
 """
 
 from __future__ import annotations
@@ -67,10 +68,14 @@ def approval_tier(header: DataFrame) -> DataFrame:
     return header.select("submission_id", "total_value", "approval_level", "approvers", "threshold")
 
 
+def run_value(header: DataFrame, column: str) -> Column:
+    """A column of the run's one-row header, as a scalar subquery."""
+    return header.select(column).scalar()
+
+
 def _with_tier(lines: DataFrame, header: DataFrame, policy: Policy) -> DataFrame:
-    tier = F.broadcast(header.select("submission_id", "approval_level"))
-    return lines.withColumn("submission_id", F.lit(policy.submission_id)).join(
-        tier, "submission_id"
+    return lines.withColumn("submission_id", F.lit(policy.submission_id)).withColumn(
+        "approval_level", run_value(header, "approval_level")
     )
 
 
@@ -140,11 +145,10 @@ def approval_queue(transfer_lines: DataFrame, purchase_lines: DataFrame) -> Data
 
 
 def auto_approval(queue: DataFrame, header: DataFrame, policy: Policy) -> DataFrame:
-    """Every line of a submission worth at most auto_approve_threshold is approved
-    by 'system' at as_of; the test is on the whole submission."""
-    small = F.col("_total") <= F.lit(policy.auto_approve_threshold)
-    totals = F.broadcast(header.select("submission_id", F.col("total_value").alias("_total")))
-    return queue.join(totals, "submission_id").select(
+    """Every line of the run's submission is approved by 'system' at as_of when
+    the whole submission is worth at most auto_approve_threshold."""
+    small = run_value(header, "total_value") <= F.lit(policy.auto_approve_threshold)
+    return queue.select(
         *[
             F.when(small, F.lit("auto_approved")).otherwise(F.col("status")).alias(c)
             if c == "status"
@@ -158,30 +162,44 @@ def auto_approval(queue: DataFrame, header: DataFrame, policy: Policy) -> DataFr
     )
 
 
-def line_counts(lines: DataFrame) -> DataFrame:
-    """Per submission: lines, lines per type, auto-approved and critical lines."""
-    return lines.groupBy("submission_id").agg(
-        F.count(F.lit(1)).alias("total_items"),
-        F.count_if(F.col("approval_type") == "transfer").alias("transfer_items"),
-        F.count_if(F.col("approval_type") == "purchase_order").alias("purchase_order_items"),
-        F.count_if(F.col("status") == "auto_approved").alias("_auto_lines"),
-        F.count_if(F.col("priority") == "CRITICAL").alias("critical_count"),
-    )
+HEADER_COLUMNS = ["total_value", "approval_level", "approvers", "threshold", *SUMMARY_COLUMNS]
 
 
 def submission_summary(lines: DataFrame, header: DataFrame) -> DataFrame:
-    """One row per submission, also when it has no lines (then pending_approval)."""
-    counts = line_counts(lines)
-    auto = F.coalesce(F.col("_auto_lines"), F.lit(0)) > 0
-    return header.join(counts, "submission_id", "left").select(
-        "submission_id", "approval_level", "approvers",
-        F.coalesce("total_items", F.lit(0)).alias("total_items"),
-        F.coalesce("transfer_items", F.lit(0)).alias("transfer_items"),
-        F.coalesce("purchase_order_items", F.lit(0)).alias("purchase_order_items"),
-        "total_value",
+    """One row per header row (submission), also when it has no lines (then
+    pending_approval): line counts per type, auto-approved and critical lines.
+
+    Header rows and lines are unioned and aggregated by submission_id in one
+    pass; the header's values travel as one struct that only its own row
+    carries, so no join is needed."""
+    head_struct = F.struct(*[F.col(c) for c in HEADER_COLUMNS])
+    head = header.select(
+        "submission_id", head_struct.alias("_h"),
+        *[F.lit(None).cast("string").alias(c) for c in ("approval_type", "status", "priority")],
+    )
+    body = lines.select(
+        "submission_id", F.lit(None).cast(head.schema["_h"].dataType).alias("_h"),
+        "approval_type", "status", "priority",
+    )
+    line = F.col("_h").isNull()
+    counts = head.unionByName(body).groupBy("submission_id").agg(
+        F.first("_h", ignorenulls=True).alias("_h"),
+        F.count_if(line).alias("total_items"),
+        F.count_if(line & (F.col("approval_type") == "transfer")).alias("transfer_items"),
+        F.count_if(line & (F.col("approval_type") == "purchase_order")).alias(
+            "purchase_order_items"
+        ),
+        F.count_if(line & (F.col("status") == "auto_approved")).alias("_auto_lines"),
+        F.count_if(line & (F.col("priority") == "CRITICAL")).alias("critical_count"),
+    ).filter(F.col("_h").isNotNull())
+    auto = F.col("_auto_lines") > 0
+    return counts.select(
+        "submission_id", "_h.approval_level", "_h.approvers", "total_items", "transfer_items",
+        "purchase_order_items", "_h.total_value",
         F.when(auto, "auto_approved").otherwise("pending_approval").alias("status"),
         auto.alias("auto_approved"),
-        "units_via_transfer", "units_via_purchase", "cost_savings_from_transfers",
-        F.coalesce("critical_count", F.lit(0)).alias("critical_count"),
-        "transfers_recommended", "purchase_orders_recommended",
+        "_h.units_via_transfer", "_h.units_via_purchase", "_h.cost_savings_from_transfers",
+        "critical_count", "_h.transfers_recommended", "_h.purchase_orders_recommended",
+        "_h.transfer_cost", "_h.purchase_order_value", "_h.original_po_count",
+        "_h.original_po_value",
     )

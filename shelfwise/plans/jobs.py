@@ -253,8 +253,10 @@ def auto_approval(spark: SparkSession, root: str) -> DataFrame:
 
 
 def submission_summary(spark: SparkSession, root: str) -> DataFrame:
-    return approval_plan(spark, root).submission_summary().drop(
-        "critical_count", "transfers_recommended", "purchase_orders_recommended"
+    return approval_plan(spark, root).submission_summary().select(
+        "submission_id", "approval_level", "approvers", "total_items", "transfer_items",
+        "purchase_order_items", "total_value", "status", "auto_approved", "units_via_transfer",
+        "units_via_purchase", "cost_savings_from_transfers",
     )
 
 

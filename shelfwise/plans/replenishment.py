@@ -283,9 +283,7 @@ class ReplenishmentPlan:
         return notifications.notification_outbox(self.recipient_rows(lines))
 
     def dashboard_alert(self, lines: DataFrame | None = None) -> DataFrame:
-        return notifications.dashboard_alert(
-            self.approved_lines if lines is None else lines, self.header, self.policy
-        )
+        return notifications.dashboard_alert(self.submission_summary(lines), self.policy)
 
     # materialisation ---------------------------------------------------------------
     def persist_shared(self) -> "ReplenishmentPlan":

@@ -290,7 +290,7 @@ def test_recipients_pending_executive_with_critical_line(spark):
         ("cfo", "approval_required"), ("ceo", "approval_required"),
         ("executives", "critical_alert")]
     assert rec[1]["recipient_emails"] == ["vp_operations@company.com"]
-    alert = notifications.dashboard_alert(lines, header, POLICY).collect()
+    alert = notifications.dashboard_alert(summary, POLICY).collect()
     assert [a["alert_id"] for a in alert] == ["ALERT_APPROVAL_20261201_120000"]
     texts = notifications.notification_text(rows).collect()
     body = {t["notification_type"]: t["body"] for t in texts}
@@ -308,7 +308,7 @@ def test_recipients_auto_approved_without_critical_line(spark):
     rec = notifications.notification_recipients(
         notifications.recipient_rows(summary, POLICY)).collect()
     assert [r["recipient_role"] for r in rec] == ["inventory_team"]
-    assert notifications.dashboard_alert(lines, header, POLICY).count() == 0
+    assert notifications.dashboard_alert(summary, POLICY).count() == 0
 
 
 def test_nothing_short_gives_empty_lines_and_zero_summaries(spark):

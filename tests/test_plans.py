@@ -14,6 +14,9 @@ JOBS = [
     "daily_demand", "inventory_snapshot", "stock_status", "reorder_recommendations",
     "transfer_allocation", "final_purchase_orders", "sales_quality_report",
     "inventory_quality_report", "inventory_change_merge", "active_products_approx",
+    "auto_approval", "submission_summary", "notification_recipients", "notification_text",
+    "dashboard_alert", "supplier_order_totals", "donor_location_flows", "days_of_cover",
+    "demand_quantiles_approx", "warehouse_days_of_supply",
 ]
 
 

@@ -1,7 +1,8 @@
 """Command line: ``python -m shelfwise run|refresh|query ...``.
 
     run DATASET [--as-of 2026-12-01T12:00:00Z]       whole run, outputs stored
-    refresh DATASET UPDATES [--once]                  stream stock changes, replan per batch
+    refresh DATASET UPDATES [--once] [--demand-table DIR]
+                                                      stream stock changes, replan per batch
     query DATASET NAME [--rows 20]                     show one job's result
 
 Stored outputs go to --store (or shelfwise.store.dir / spark.checkpoint.dir).
@@ -42,6 +43,10 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("updates", help="folder the stock change files land in")
     refresh.add_argument("--as-of", default=None)
     refresh.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    refresh.add_argument(
+        "--demand-table", default=None,
+        help="maintained daily-demand table to plan from instead of the raw sales history",
+    )
     query = sub.add_parser("query")
     query.add_argument("dataset")
     query.add_argument("name")
@@ -62,10 +67,13 @@ def main(argv: list[str] | None = None) -> None:
         return
     from .streaming.streams import replenishment_refresh_stream
 
+    # same layout as the refresh job, so both resume from one checkpoint
     base = f"{store.dataset_store(spark, args.dataset)}/streams/replenishment_refresh"
     stream = replenishment_refresh_stream(
-        spark, args.updates, tables, f"{base}/stock_state", targets, f"{base}/checkpoint",
+        spark, args.updates, tables, f"{base}/stock_state", RunTargets.under(f"{base}/outputs"),
+        f"{base}/checkpoint",
         {"availableNow": True} if args.once else None, policy,
+        daily_demand_table=args.demand_table,
     )
     stream.awaitTermination()
 

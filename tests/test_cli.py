@@ -12,3 +12,20 @@ def test_run_and_query_commands(spark, store_dir, capsys):
     assert "APPROVAL_20261201_120000:" in capsys.readouterr().out
     main(["--store", store_dir, "query", root, "transfer_summary", "--rows", "1"])
     assert "transfers_recommended" in capsys.readouterr().out
+
+
+def test_refresh_command_processes_arrived_changes_once(spark, store_dir, tmp_path):
+    from shelfwise.plans import jobs
+    from shelfwise.plans.run import RunTargets
+    from shelfwise.policy import Policy
+    from shelfwise.sources import sinks, store
+
+    root = data_dir("sf0.001")
+    main(["--store", store_dir, "refresh", root, root + "/inventory_updates.parquet", "--once"])
+    base = f"{store.dataset_store(spark, root)}/streams/replenishment_refresh"
+    targets = RunTargets.under(f"{base}/outputs")
+    got = sinks.read_approval_lines(spark, targets.approval_queue, [Policy().submission_id])
+    # the job resumes from the same checkpoint: nothing new, same stored lines
+    want = jobs.stream_replenishment_refresh(spark, root)
+    assert len(got.collect()) > 0
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -16,14 +16,18 @@ def overlap_needed(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarra
 class CountTree:
     """Points sorted into leaves by size, then by their most varied coordinate; each leaf keeps the
     largest count per coordinate and its range of sizes. The summed minima of a query and a leaf's
-    largest counts bound the overlap with every set inside."""
+    largest counts bound the overlap with every set inside. There must be at least one point."""
 
     def __init__(self, points: np.ndarray, similarity: float):
         self.points, self.similarity = points.astype(np.int32), similarity
         self.size = self.points.sum(axis=1)
+        if len(points) <= LEAF:
+            self.leaves = [np.arange(len(points))]
+            self.top, self.least, self.most = self.points.max(axis=0)[None], self.size.min()[None], self.size.max()[None]
+            return
         order = np.argsort(self.size, kind="stable")
         slab = LEAF * max(1, int(np.sqrt(len(order) / LEAF)))
-        widest = int(np.argmax(self.points.var(axis=0))) if len(order) else 0
+        widest = int(np.argmax(self.points.var(axis=0)))
         order = [part[np.argsort(self.points[part, widest], kind="stable")]
                  for part in np.split(order, range(slab, len(order), slab))]
         self.leaves = [leaf for part in order for leaf in np.split(part, range(LEAF, len(part), LEAF)) if len(leaf)]

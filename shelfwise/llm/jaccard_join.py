@@ -29,6 +29,7 @@ GROUPS = 64
 SKETCH = 64
 ROUTES = 16
 COMMON = 1000
+ROWS_PER_CALL = 20_000
 FILTER_BITS = 22
 
 
@@ -78,7 +79,7 @@ def _may_link(similarity: float):
 
 
 def _routes(profiles: DataFrame) -> DataFrame:
-    """(route, id): the shingles by which each distinct set is routed."""
+    """(id, routes): the shingles by which each distinct set is routed."""
     plain = profiles.select("id", F.explode(F.slice("smallest", 1, ROUTES)).alias("route"))
     common = plain.groupBy("route").count().where(F.col("count") > COMMON).select("route", F.lit(True).alias("common"))
     common = common.checkpoint()
@@ -93,7 +94,7 @@ def _routes(profiles: DataFrame) -> DataFrame:
             F.transform(F.slice("rare", 1, ROUTES), lambda k: F.col("smallest")[k]),
             F.when(F.size("rare") * 4 < F.col("n") * 3, F.slice("smallest", 1, ROUTES)).otherwise(
                 F.array().cast("array<bigint>")))).alias("routes"))
-    return kept.select("id", F.explode("routes").alias("route"))
+    return kept
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, id_col: str, text_col: str, width: int,
@@ -139,24 +140,40 @@ def _tree_pairs(routed: DataFrame, similarity: float, kind: str) -> DataFrame:
     """
     band = F.floor(F.log("n_shingles") / math.log(1 / similarity))
     rows = routed.withColumn("home", band).withColumn("band", F.explode(F.array("home", F.col("home") + 1)))
+    # many small routes share one call, which only bounds the overhead; each is searched on its own
+    calls = max(1, routed.count() // ROWS_PER_CALL)
 
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        own = (part["home"] == part["band"]).to_numpy()
-        ids, comps = part["id"].to_numpy(), part["component"].to_numpy()
-        points = _points(part["counts"])
-        # the largest component needs no queries of its own: its members meet as points or as guests
+    def pairs_on(route: int, own: np.ndarray, comps: np.ndarray, points: np.ndarray, routes: np.ndarray):
+        """Row pairs under one route and band. The largest component sends no queries of its own:
+        its members are met as points."""
         names, sizes = np.unique(comps, return_counts=True)
-        if not own.any() or len(names) < 2:
-            return pd.DataFrame({"a": ids[:0], "b": ids[:0]})
-        tree = CountTree(points[own], similarity)
         asking = np.flatnonzero(~own | (comps != names[np.argmax(sizes)]))
-        q, p = tree.search(points[asking])
+        q, p = CountTree(points[own], similarity).search(points[asking])
         q, p = asking[q], np.flatnonzero(own)[p]
-        keep = (comps[q] != comps[p])
-        return pd.DataFrame({"a": np.maximum(ids[q], ids[p])[keep], "b": np.minimum(ids[q], ids[p])[keep]})
+        apart = comps[q] != comps[p]
+        q, p = q[apart], p[apart]
+        # a pair that meets on several routes is reported on the smallest
+        both = (routes[q][:, :, None] == routes[p][:, None, :]).any(axis=2)
+        first = np.where(both, routes[q], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
+        return q[first == route], p[first == route]
 
-    return rows.select("route", "band", "home", "id", "component", "counts").groupBy("route", "band").applyInPandas(
-        search, f"a {kind}, b {kind}").distinct()
+    def search(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["route", "band"], kind="stable")
+        ids, comps, route = part["id"].to_numpy(), part["component"].to_numpy(), part["route"].to_numpy()
+        bands, own = part["band"].to_numpy(), (part["home"] == part["band"]).to_numpy()
+        points, lists = _points(part["counts"]), part["routes"].tolist()
+        routes = np.array([np.pad(x, (0, 2 * ROUTES - len(x)), mode="edge") for x in lists], np.int64)
+        starts = np.flatnonzero(np.r_[True, (route[1:] != route[:-1]) | (bands[1:] != bands[:-1])])
+        found = [(ids[:0], ids[:0])]
+        for x, y in zip(starts, np.r_[starts[1:], len(ids)]):
+            if y - x > 1 and own[x:y].any() and (comps[x:y] != comps[x]).any():
+                q, p = pairs_on(route[x], own[x:y], comps[x:y], points[x:y], routes[x:y])
+                found.append((ids[x:y][q], ids[x:y][p]))
+        q, p = (np.concatenate(f) for f in zip(*found))
+        return pd.DataFrame({"a": np.maximum(q, p), "b": np.minimum(q, p)})
+
+    return rows.select("route", "band", "home", "id", "component", "counts", "routes").groupBy(
+        F.pmod(F.xxhash64("route", "band"), F.lit(calls))).applyInPandas(search, f"a {kind}, b {kind}").distinct()
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -176,7 +193,8 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     same = profiles.groupBy("n_shingles", "digest").agg(F.min(id_col).alias("id"))
     distinct = profiles.where("n_shingles > 0").withColumnRenamed(id_col, "id").join(
         same, ["n_shingles", "digest", "id"], "left_semi").dropDuplicates(["id"])
-    routes = _routes(distinct).checkpoint()
+    routed = _routes(distinct).checkpoint()
+    routes = routed.select("id", F.explode("routes").alias("route"))
     first = routes.groupBy("route").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
     shared = routes.join(first.select("route", "b"), "route").withColumnRenamed("id", "a").checkpoint()
     points = distinct.select("id", "counts")
@@ -191,9 +209,9 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     member = shared.select("route", F.col("a").alias("id")).join(
         groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_routes = member.groupBy("route").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    routed = member.join(open_routes.select("route"), "route", "left_semi").join(
-        distinct.select("id", "n_shingles", "counts"), "id")
-    rest = _tree_pairs(routed, similarity, kind).join(near, ["a", "b"], "left_anti").checkpoint()
+    meeting = member.join(open_routes.select("route"), "route", "left_semi").join(
+        distinct.select("id", "n_shingles", "counts"), "id").join(routed, "id").checkpoint()
+    rest = _tree_pairs(meeting, similarity, kind).join(near, ["a", "b"], "left_anti").checkpoint()
     more = _verified(rest, documents, id_col, text_col, width, percent)
     groups = connected_components(links.union(more))
     return profiles.select(id_col, "n_shingles", "digest").join(same, ["n_shingles", "digest"]).join(

@@ -11,10 +11,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import per_text, spaced_words
+from .texts import per_text, slices, spaced_words
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
@@ -139,6 +140,23 @@ def identify(documents: DataFrame, model: LanguageModel | None, id_col: str = "d
                     f"`{id_col}` {kind}, lang_pred string, score double, rejected boolean", make)
 
 
+def keep_identified(documents: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose language the model does not reject."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        model = shared.value
+        for batch in batches:
+            texts = batch.column(text_col)
+            kept = []
+            for _, some in slices([pa.RecordBatch.from_arrays([texts, texts], ["id", "text"])]):
+                sure = model.confidence(some).max(axis=1) >= model.threshold if model else np.zeros(len(some), bool)
+                kept += [bool(s) and any(map(str.isalpha, t)) for s, t in zip(sure, some)]
+            yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(id_col: str = "doc_id"):
     """The third of all rows that no model learns from."""
     return F.crc32(F.col(id_col).cast("string")) % 3 == 1

@@ -2,8 +2,8 @@
 
 A page is read as a row of text blocks. Words score by where they stand and tags cost
 something, with weights taken from pages that mark their article; one linear scan finds the
-contiguous region with the highest sum. Menus, adverts, forms and the like inside the region
-are left out.
+contiguous region with the highest sum. Menus, adverts, forms and the like are taken
+out before it, so they do not cut an article in two.
 """
 
 from __future__ import annotations
@@ -99,18 +99,17 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The text blocks of the best-scoring region, joined by single spaces; empty if none scores above 0."""
-    found = blocks(page)
+    found = [b for b in blocks(page) if not b[3]]
     best, region, total, start = 0.0, (0, 0), 0.0, 0
-    for k, (text, kind, before, aside, _) in enumerate(found):
-        word = -1.0 if aside else weights.get(kind, 1.0)
-        gain = (text.count(" ") + 1) * word + before * weights[""]
+    for k, (text, kind, before, _, _) in enumerate(found):
+        gain = (text.count(" ") + 1) * weights.get(kind, 1.0) + before * weights[""]
         if total <= 0:
             total, start = 0.0, k
             gain -= before * weights[""]
         total += gain
         if total > best:
             best, region = total, (start, k + 1)
-    return " ".join(b[0] for b in found[slice(*region)] if not b[3])
+    return " ".join(b[0] for b in found[slice(*region)])
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -26,6 +26,9 @@ SEGMENT_TOKENS = 1 << 18
 FITTING = 95
 HEADER = struct.Struct("<IBHH")
 KEPT_CHUNKS = 400_000
+#: How byte-level vocabularies write a blank
+BLANK_SYMBOL = "Ġ"
+JOINED_CHUNKS = 2000
 BLANK_RUN = re.compile(r" \s")
 
 
@@ -86,6 +89,19 @@ class ChunkEncoder:
         self.library.no_truncation()
         self.library.no_padding()
         self.coded: dict[str, bytes] = {}
+        vocabulary = self.library.get_vocab()
+        self.after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_blank[[i for t, i in vocabulary.items() if t.startswith(BLANK_SYMBOL)]] = True
+
+    def _ask_joined(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks that each start with their only blank, so that only a chunk's first id has one."""
+        if not chunks:
+            return []
+        joined = ["".join(chunks[k:k + JOINED_CHUNKS]) for k in range(0, len(chunks), JOINED_CHUNKS)]
+        ids = np.concatenate([np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(joined, add_special_tokens=False)])
+        starts = (np.flatnonzero(self.after_blank[ids]) * 4).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
 
     def _ask(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
@@ -93,12 +109,18 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.coded) > KEPT_CHUNKS:
             self.coded = {}
-        coded, split = self.coded, []
+        coded, split, whole = self.coded, [], set()
         for text in texts:
-            whole = "<|" in text or "\0" in text or text[-1:] == " " or BLANK_RUN.search(text)
-            split.append([text] if whole else text.replace(" ", "\0 ").split("\0"))
+            if "<|" in text or "\0" in text or text[-1:] == " " or BLANK_RUN.search(text):
+                whole.add(text)
+                split.append([text])
+            else:
+                split.append(text.replace(" ", "\0 ").split("\0"))
         new = [c for c in dict.fromkeys(c for chunks in split for c in chunks) if c not in coded]
-        coded.update(zip(new, self._ask(new)))
+        plain = [c for c in new if c[:1] == " " and c not in whole]
+        coded.update(zip(plain, self._ask_joined(plain)))
+        other = [c for c in new if c not in coded]
+        coded.update(zip(other, self._ask(other)))
         return [b"".join(map(coded.__getitem__, chunks)) for chunks in split]
 
 

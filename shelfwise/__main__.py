@@ -21,9 +21,14 @@ from .sources import store
 from .sources.tables import InputTables
 
 
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(microsecond=0)
+
+
 def _as_of(text: str | None) -> Policy:
+    """Plan for the given time, or for the present one."""
     if not text:
-        return Policy()
+        return Policy(as_of=_now())
     moment = datetime.fromisoformat(text.replace("Z", "+00:00"))
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=timezone.utc)
@@ -73,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
         spark, args.updates, tables, f"{base}/stock_state", RunTargets.under(f"{base}/outputs"),
         f"{base}/checkpoint",
         {"availableNow": True} if args.once else None, policy,
-        daily_demand_table=args.demand_table,
+        daily_demand_table=args.demand_table, clock=None if args.as_of else _now,
     )
     stream.awaitTermination()
 

@@ -21,6 +21,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..operators import approvals, demand, inventory, notifications, reorder, transfers
 from ..policy import Policy
@@ -113,7 +114,10 @@ class ReplenishmentPlan:
     @cached_property
     def daily_demand(self) -> DataFrame:
         if self._daily_demand is not None:
-            return self._daily_demand.select("product_id", "transaction_date", "daily_demand")
+            # a maintained table reaches back further than this run's history window
+            return self._daily_demand.select("product_id", "transaction_date", "daily_demand").filter(
+                F.col("transaction_date") >= F.lit(self.policy.history_start.date())
+            )
         return demand.daily_demand(self.tables.sales_transactions, self.policy)
 
     @cached_property

@@ -59,6 +59,9 @@ def run_replenishment(
 ) -> RunResult:
     """Plan, then store lines, outbox and alert of the run's submission.
 
+    With nothing short there are no lines and no alert, but the outbox still tells
+    the inventory team so. Planning a submission again supersedes all that was stored for it.
+
     Whether anything is written is decided from the submission's one-row
     header and summary (bounded: one row per submission), so no extra job
     scans a result just to learn that it is empty.
@@ -68,21 +71,23 @@ def run_replenishment(
     sid = plan.policy.submission_id
     try:
         head = plan.header.first()
-        if head["transfers_recommended"] + head["purchase_orders_recommended"] == 0:
-            empty = spark.createDataFrame([], sinks.schemas.APPROVAL_QUEUE)
-            return RunResult(sid, empty, False, False, False)
-        sinks.write_approval_lines(
-            plan.approved_lines, targets.approval_queue, sid, known_nonempty=True
-        )
+        has_lines = head["transfers_recommended"] + head["purchase_orders_recommended"] > 0
+        # lines of an earlier plan for the same submission are superseded, by none if need be
+        wrote_lines = has_lines or sinks.holds(spark, targets.approval_queue, sid)
+        if wrote_lines:
+            sinks.write_approval_lines(
+                plan.approved_lines, targets.approval_queue, sid, known_nonempty=True
+            )
         stored = sinks.read_approval_lines(spark, targets.approval_queue, [sid])
         critical = plan.submission_summary(stored).first()["critical_count"]
         wrote_outbox = sinks.write_outbox(
             plan.outbox(stored), targets.notification_outbox, sid, known_nonempty=True
         )
-        wrote_alert = critical > 0 and sinks.write_dashboard_alert(
+        due = critical > 0 or sinks.holds(spark, targets.dashboard_alerts, alert_id(plan.policy))
+        wrote_alert = due and sinks.write_dashboard_alert(
             plan.dashboard_alert(stored), targets.dashboard_alerts, alert_id(plan.policy),
             known_nonempty=True,
         )
-        return RunResult(sid, stored, True, wrote_alert, wrote_outbox)
+        return RunResult(sid, stored, wrote_lines, wrote_alert, wrote_outbox)
     finally:
         plan.release()

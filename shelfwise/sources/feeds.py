@@ -11,12 +11,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
 from ..operators.changes import KEY, STOCK_COLUMNS, merge_stock_changes
 from . import schemas, store
+from .tables import read_declared
 
 QUARANTINE_REASON_NULL = "null key"
 QUARANTINE_REASON_REPEATED = "repeated key"
@@ -54,7 +57,7 @@ def load_inventory_feed(
 ) -> DataFrame:
     """Read stock files with the declared schema, write the validated table and
     the quarantine as new commits, and return the validated table read back."""
-    rows = spark.read.schema(schemas.INVENTORY_CURRENT).parquet(source)
+    rows = read_declared(spark, schemas.INVENTORY_CURRENT, source)
     valid, quarantine = validate_inventory(rows)
     store.commit(quarantine, quarantine_target)
     path = store.commit(valid, target)
@@ -85,19 +88,20 @@ def day_layout(history: DataFrame) -> DataFrame:
     return history.hint("rebalance", "transaction_day")
 
 
+def stored_days(spark: SparkSession, target: str, days: list[date]) -> DataFrame:
+    """Stored sales of the given days (one value per calendar day); other days' folders are not read."""
+    stored = spark.read.schema(schemas.SALES_HISTORY).parquet(target)
+    return stored.filter(F.col("transaction_day").isin(days))
+
+
 def load_sales_feed(spark: SparkSession, sources: list[str] | str, target: str) -> DataFrame:
     """Append the transactions of ``sources`` that ``target`` lacks, partitioned
     by transaction_day, and return the whole stored table."""
     paths = [sources] if isinstance(sources, str) else list(sources)
-    batch = sales_history(spark.read.schema(schemas.SALES_TRANSACTIONS).parquet(*paths))
+    batch = sales_history(read_declared(spark, schemas.SALES_TRANSACTIONS, *paths))
     if store.exists(spark, target):
-        stored = spark.read.schema(schemas.SALES_HISTORY).parquet(target)
-        days = batch.select("transaction_day").distinct()
-        # semi-join on the partition column lets Spark prune stored days the
-        # batch does not touch (dynamic partition pruning)
-        known = stored.join(days, "transaction_day", "left_semi").select(
-            "transaction_day", "transaction_id"
-        )
+        days = [r[0] for r in batch.select("transaction_day").distinct().collect()]
+        known = stored_days(spark, target, days).select("transaction_day", "transaction_id")
         batch = batch.join(known, ["transaction_day", "transaction_id"], "left_anti")
     day_layout(batch).select(*schemas.SALES_HISTORY.fieldNames()).write.mode("append").partitionBy(
         "transaction_day"
@@ -108,13 +112,20 @@ def load_sales_feed(spark: SparkSession, sources: list[str] | str, target: str)
 def merge_inventory_changes(
     spark: SparkSession, target: str, updates: DataFrame, initial: DataFrame | None = None
 ) -> DataFrame:
-    """Merge a batch of stock changes into the stored stock table (seeded from
-    ``initial`` before the first commit) and return the new table."""
+    """Merge a batch of stock changes into the stored stock table and return the new table.
+
+    With ``initial``, the stock table that others maintain, its present rows are merged with
+    the changes and with those stored rows that an earlier change won, so that rows added to,
+    altered in or removed from it show in the result.
+    """
     current = store.read_latest(spark, target, schemas.INVENTORY_STATE)
-    if store.latest_commit(spark, target) is None:
-        if initial is None:
-            raise ValueError(f"no stored stock table at {target} and no initial table")
-        current = initial
+    if initial is not None:
+        won = current.filter(F.col("source_update_id").isNotNull())
+        current = initial.select(*STOCK_COLUMNS).withColumn(
+            "source_update_id", F.lit(None).cast("long")
+        ).unionByName(won)
+    elif store.latest_commit(spark, target) is None:
+        raise ValueError(f"no stored stock table at {target} and no initial table")
     merged = merge_stock_changes(current, updates)
     path = store.commit(merged, target)
     return spark.read.schema(schemas.INVENTORY_STATE).parquet(path)

@@ -33,6 +33,11 @@ def write_approval_lines(
     return True
 
 
+def holds(spark: SparkSession, table: str, key: str) -> bool:
+    """Whether anything was stored under a submission or alert id."""
+    return store.latest_commit(spark, store.key_folder(table, key)) is not None
+
+
 def read_approval_lines(
     spark: SparkSession, table: str, submission_ids: list[str] | None = None
 ) -> DataFrame:

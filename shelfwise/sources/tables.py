@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from . import schemas, store
 
@@ -19,9 +20,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def read_declared(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame:
+    """Parquet files typed by a declared schema. Spark would read a column that the files
+    lack as null, so such a column is an error here."""
+    for path in paths:
+        missing = sorted(set(schema.fieldNames()) - set(spark.read.parquet(path).columns))
+        if missing:
+            raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table of a dataset folder, typed by its declared schema."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(root, name))
+    return read_declared(spark, schemas.INPUTS[name], table_path(root, name))
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -64,7 +75,7 @@ def read_jdbc_table(
 
 @dataclass(frozen=True)
 class InputTables:
-    """The five tables one replenishment run reads, each read once."""
+    """The five tables one replenishment run reads."""
 
     inventory_current: DataFrame
     products: DataFrame

@@ -18,8 +18,13 @@ file. Batches run one at a time and only when new input arrived.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import utc_date
@@ -30,6 +35,7 @@ from ..policy import Policy
 from ..sources import feeds, schemas, store
 from ..sources.tables import InputTables, read_stream
 
+MOMENT = T.StructType([T.StructField("as_of_micros", T.LongType())])
 DEMAND_KEY = ["product_id", "transaction_date"]
 
 
@@ -108,6 +114,18 @@ def read_daily_demand(spark: SparkSession, target: str) -> DataFrame:
     return store.read_latest(spark, target, schemas.DAILY_DEMAND)
 
 
+def batch_moment(
+    spark: SparkSession, target: str, batch_id: int, clock: Callable[[], datetime]
+) -> datetime:
+    """The time a batch plans for. It is recorded before the batch runs, so a replay gets the same."""
+    key = f"batch-{batch_id}"
+    if store.latest_commit(spark, store.key_folder(target, key)) is None:
+        micros = int(clock().timestamp() * 1_000_000)
+        store.commit_keyed(spark.createDataFrame([(micros,)], MOMENT), target, key)
+    micros = store.read_keyed(spark, target, MOMENT, [key]).first()[0]
+    return datetime.fromtimestamp(micros // 1_000_000, timezone.utc)
+
+
 def replenishment_refresh_stream(
     spark: SparkSession,
     source: str,
@@ -119,16 +137,18 @@ def replenishment_refresh_stream(
     policy: Policy | None = None,
     max_files_per_trigger: int | None = None,
     daily_demand_table: str | None = None,
+    clock: Callable[[], datetime] | None = None,
 ) -> StreamingQuery:
     """Each batch: merge the changes into the stored stock table (seeded from
     ``tables.inventory_current``) and rerun the plan on the merged table.
 
     With ``daily_demand_table`` (the table ``daily_demand_stream`` keeps) each
     batch reads the maintained daily demand instead of re-aggregating the raw
-    sales history."""
+    sales history. With ``clock`` each batch plans for the time it gives, and so makes a
+    submission of its own; without, all batches replan the policy's ``as_of``, each superseding
+    what the one before it stored."""
     policy = policy or Policy()
-    stream = read_stream(spark, source, "inventory_updates", max_files_per_trigger)
-    changes = stream
+    changes = read_stream(spark, source, "inventory_updates", max_files_per_trigger)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -136,8 +156,10 @@ def replenishment_refresh_stream(
             session, state_target, batch, initial=tables.inventory_current
         )
         demand = read_daily_demand(session, daily_demand_table) if daily_demand_table else None
+        now = batch_moment(session, f"{state_target}-moments", batch_id, clock) if clock else policy.as_of
         run_replenishment(
-            session, tables.with_inventory(merged.select(*STOCK_COLUMNS)), targets, policy, demand
+            session, tables.with_inventory(merged.select(*STOCK_COLUMNS)), targets,
+            replace(policy, as_of=now), demand,
         )
 
     writer = (

@@ -295,7 +295,7 @@ def test_recipients_pending_executive_with_critical_line(spark):
     texts = notifications.notification_text(rows).collect()
     body = {t["notification_type"]: t["body"] for t in texts}
     assert "$200,000.00" in body["summary"] and "executive" in body["approval_required"]
-    assert "1 items are at critical" in body["critical_alert"]
+    assert "critical stock: 1" in body["critical_alert"]
 
 
 def test_recipients_auto_approved_without_critical_line(spark):

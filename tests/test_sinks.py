@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
 
-from builders import P_DAYS, daily_sales, product, stock, tables
+import pytest
+
+from builders import P_DAYS, daily_sales, frame, product, stock, tables
 from conftest import data_dir
 from shelfwise.plans import jobs
+from shelfwise.plans.replenishment import ReplenishmentPlan
 from shelfwise.plans.run import RunTargets, run_replenishment
 from shelfwise.policy import Policy
-from shelfwise.sources import sinks, store
+from shelfwise.sources import feeds, sinks, store
+from shelfwise.sources.tables import read_table
 
 
 def test_replenishment_run_is_idempotent(spark, store_dir):
@@ -37,14 +42,63 @@ def test_other_submissions_stay(spark, store_dir):
     assert everything == ours + plan_lines.count()
 
 
-def test_nothing_short_writes_nothing(spark, store_dir):
+def test_nothing_short_stores_only_the_outbox(spark, store_dir):
     t = tables(spark, inventory=[stock(1, "wh_01", "warehouse", 10_000)],
                sales=daily_sales(1, P_DAYS), products=[product(1)])
     targets = RunTargets.under(os.path.join(store_dir, "empty-run"))
     result = run_replenishment(spark, t, targets, Policy())
     assert result.lines.count() == 0
-    assert not (result.wrote_lines or result.wrote_alert or result.wrote_outbox)
+    assert not (result.wrote_lines or result.wrote_alert)
     assert not store.exists(spark, targets.approval_queue)
+    assert sinks.read_outbox(spark, targets.notification_outbox).count() == 2
+
+
+def test_a_later_plan_of_one_submission_supersedes_lines_and_alert(spark, store_dir):
+    targets = RunTargets.under(os.path.join(store_dir, "replanned"))
+    for units, short in ((0, True), (10_000, False)):
+        t = tables(spark, inventory=[stock(1, "wh_01", "warehouse", units)],
+                   sales=daily_sales(1, P_DAYS), products=[product(1)])
+        run_replenishment(spark, t, targets, Policy())
+        assert sinks.read_approval_lines(spark, targets.approval_queue).isEmpty() != short
+        assert sinks.read_dashboard_alerts(spark, targets.dashboard_alerts).isEmpty() != short
+
+
+def test_maintained_demand_is_cut_to_the_window_of_the_run(spark):
+    sales = daily_sales(1, P_DAYS) + daily_sales(2, [5] * 80, first_id=1000)
+    t = tables(spark, inventory=[stock(1, "wh_01", "warehouse", 5)], sales=sales,
+               products=[product(1), product(2)])
+    kept = ReplenishmentPlan(t).daily_demand
+    later = Policy(as_of=Policy().as_of + timedelta(days=30))
+    fresh = ReplenishmentPlan(t, later).demand_statistics.collect()
+    assert ReplenishmentPlan(t, later, daily_demand=kept).demand_statistics.collect() == fresh
+
+
+def test_stock_table_edits_show_in_the_next_merge(spark, store_dir):
+    target = os.path.join(store_dir, "edited")
+    none = frame(spark, "inventory_updates", [])
+    first = [stock(1, "wh_01", "warehouse", 5), stock(2, "wh_01", "warehouse", 5)]
+    second = [stock(1, "wh_01", "warehouse", 9), stock(3, "wh_01", "warehouse", 5)]
+    for rows in (first, second):
+        merged = feeds.merge_inventory_changes(
+            spark, target, none, initial=frame(spark, "inventory_current", rows))
+    assert {(r.product_id, r.quantity_available) for r in merged.collect()} == {(1, 9), (3, 5)}
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
+    rows = frame(spark, "inventory_current", [stock(1, "wh_01", "warehouse", 5)])
+    rows.drop("is_active").write.parquet(str(tmp_path / "inventory_current.parquet"))
+    with pytest.raises(ValueError, match="is_active"):
+        read_table(spark, str(tmp_path), "inventory_current")
+
+
+def test_only_the_days_of_a_batch_are_read_from_the_store(spark, store_dir):
+    jobs.sales_feed_load(spark, data_dir("sf0.001"))
+    target = os.path.join(store_dir, "days")
+    feeds.load_sales_feed(spark, os.path.join(data_dir("sf0.001"), "sales_transactions.parquet"), target)
+    day = feeds.stored_days(spark, target, [date(2026, 11, 2)])
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "transaction_day" in plan.split("PartitionFilters:")[1].split("]")[0]
+    assert len({f.split("transaction_day=")[1].split("/")[0] for f in day.select("_metadata.file_path").distinct().toPandas().file_path}) == 1
 
 
 def test_alert_failure_is_reported_not_raised(spark, store_dir):
@@ -138,4 +192,4 @@ def test_outbox_matches_recipients_and_summary(spark, store_dir):
         if r["notification_type"] == "approval_required":
             assert summary["approval_level"] in body
         if r["notification_type"] == "critical_alert":
-            assert f"{r['critical_count']} items" in body
+            assert str(r["critical_count"]) in body

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 #: Marks around a turn's text by role; any other role is written out in a note
 MARKS = {"user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 NOTE, NOTE_END = "[NOTE]", "[/NOTE]"
+FOLLOWED = pa.schema([("node", pa.string()), ("start", pa.int64()), ("position", pa.int64()),
+                      ("ancestors", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))])
 CONTROL = r"/?(?:s>|INST\]|NOTE\])"
 TO_ESCAPE = re.compile(r"([<\[]\\*)(?=" + CONTROL + ")")
 ESCAPED = re.compile(r"([<\[]\\*)\\(?=" + CONTROL + ")")
@@ -72,19 +74,19 @@ def pack_conversations(conversations: DataFrame, definition: str) -> tuple[DataF
     Nodes: tree, node, start (of its tokens in the tree's stream), position (id of its first token),
     tokens (little-endian unsigned 32-bit integers), loss_from and loss_to (its tokens under the loss
     mask, which covers the text of assistant turns) and ancestors (start and stop of the stretches it
-    attends to besides itself, root first). Leaves: conv_id, tree, node.
+    attends to besides itself; ancestors next to each other make one). Leaves: conv_id, tree and starts, the
+    places in the stream where its turns begin.
 
     Rows are turns, ordered by `turn` (null first), then role and text. Null roles and texts are empty.
     A repeated row is a turn of its own. Equal conversations end in one node. Other columns are ignored.
     """
     session = conversations.sparkSession
     keyed = _keyed(conversations)
-    leaves = keyed.select("conv_id", F.expr("keys[1]").alias("tree"), F.expr("element_at(keys, -1)").alias("node"))
     # siblings are ordered by digest, so a node's path of shortened digests sorts depth-first
-    nodes = keyed.select("keys", F.posexplode("turns").alias("at", "turn")).select(
-        F.expr("keys[at + 1]").alias("node"), F.expr("keys[1]").alias("tree"), F.expr("slice(keys, 2, at)").alias("above"),
+    nodes = keyed.select("conv_id", "keys", F.posexplode("turns").alias("at", "turn")).select(
+        F.expr("keys[at + 1]").alias("node"), F.expr("keys[1]").alias("tree"), F.col("conv_id").alias("owner"),
         F.expr("array_join(transform(slice(keys, 2, at + 1), k -> left(k, 16)), '')").alias("path"), "turn.role", "turn.text")
-    nodes = nodes.groupBy("node").agg(*[F.first(c).alias(c) for c in ("tree", "above", "path", "role", "text")])
+    nodes = nodes.groupBy("node").agg(F.min("owner").alias("owner"), *[F.first(c).alias(c) for c in ("tree", "path", "role", "text")])
     shared = session.sparkContext.broadcast(definition)
 
     def encode(batches):
@@ -94,39 +96,58 @@ def pack_conversations(conversations: DataFrame, definition: str) -> tuple[DataF
             ids = [[e.ids for e in tokenizer.encode_batch_fast(list(p), add_special_tokens=False)] for p in pieces]
             own = [r == "assistant" for r in batch.column("role").to_pylist()]
             yield pa.RecordBatch.from_pydict({
-                **{c: batch.column(c) for c in ("node", "tree", "above", "path")},
+                **{c: batch.column(c) for c in ("node", "tree", "owner", "path")},
                 "tokens": pa.array([np.array(a + b + c, "<u4").tobytes() for a, b, c in ids], pa.binary()),
                 "n": pa.array([len(a) + len(b) + len(c) for a, b, c in ids], pa.int64()),
                 "loss_from": pa.array([len(a) for a, _, _ in ids], pa.int64()),
                 "loss_to": pa.array([len(a) + len(b) * o for (a, b, _), o in zip(ids, own)], pa.int64())})
 
-    coded = nodes.mapInArrow(encode, "node string, tree string, above array<string>, path string, tokens binary, n bigint, "
+    kind = conversations.schema["conv_id"].dataType.simpleString()
+    coded = nodes.mapInArrow(encode, f"node string, tree string, owner {kind}, path string, tokens binary, n bigint, "
                                      "loss_from bigint, loss_to bigint").checkpoint()
     # a running sum over each tree in blocks of its depth-first order, so that a tree may outgrow a task
     parts = int(session.conf.get("spark.sql.shuffle.partitions"))
-    blocks = coded.select("node", "tree", "above", "path", "n").repartitionByRange(parts, "path").withColumn(
+    blocks = coded.select("node", "tree", "owner", "path", "n").repartitionByRange(parts, "path").withColumn(
         "block", F.spark_partition_id()).checkpoint()
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     base = blocks.groupBy("tree", "block").agg(F.sum("n").alias("n")).select(
         "tree", "block", F.coalesce(F.sum("n").over(before.partitionBy("tree").orderBy("block")), F.lit(0)).alias("base"))
     inside = F.coalesce(F.sum("n").over(before.partitionBy("tree", "block").orderBy("path")), F.lit(0))
     placed = blocks.withColumn("inside", inside).join(base, ["tree", "block"]).select(
-        "node", "above", "n", (F.col("base") + F.col("inside")).alias("start")).checkpoint()
-    stretch = placed.select(F.col("node").alias("ancestor"), F.struct("start", (F.col("start") + F.col("n")).alias("stop")).alias("stretch"))
-    ancestors = placed.select("node", F.explode("above").alias("ancestor")).join(stretch, "ancestor").groupBy("node").agg(
-        F.array_sort(F.collect_list("stretch")).alias("ancestors"))
-    out = coded.select("tree", "node", "tokens", "loss_from", "loss_to").join(placed.select("node", "start"), "node").join(
-        ancestors, "node", "left").withColumn("ancestors", F.coalesce("ancestors", F.array().cast("array<struct<start:bigint,stop:bigint>>")))
-    position = F.aggregate("ancestors", F.lit(0).cast("long"), lambda a, x: a + x["stop"] - x["start"])
-    return out.select("tree", "node", "start", position.alias("position"), "tokens", "loss_from", "loss_to", "ancestors"), leaves
+        "node", "tree", "owner", "n", (F.col("base") + F.col("inside")).alias("start"))
+    turns = keyed.select("conv_id", F.posexplode(F.expr("slice(keys, 2, size(keys))")).alias("at", "node"))
+    walks = turns.join(placed, "node").groupBy("conv_id").agg(F.first("tree").alias("tree"), F.array_sort(F.collect_list(F.struct(
+        "at", "node", "start", "n", (F.col("owner") == F.col("conv_id")).alias("own")))).alias("walk")).checkpoint()
+
+    def follow(batches):
+        """Position and earlier stretches of each node, told by one of the conversations through it."""
+        for batch in batches:
+            for walk in batch.column("walk").to_pylist():
+                rows, position, stretches = [], 0, []
+                for turn in walk:
+                    start, stop = turn["start"], turn["start"] + turn["n"]
+                    if turn["own"]:
+                        rows.append({"node": turn["node"], "start": start, "position": position, "ancestors": list(stretches)})
+                    if stretches and stretches[-1]["stop"] == start:
+                        stretches[-1] = {"start": stretches[-1]["start"], "stop": stop}
+                    else:
+                        stretches.append({"start": start, "stop": stop})
+                    position += turn["n"]
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows, schema=FOLLOWED)
+
+    followed = walks.select("walk").mapInArrow(
+        follow, "node string, start bigint, position bigint, ancestors array<struct<start:bigint,stop:bigint>>")
+    out = coded.select("tree", "node", "tokens", "loss_from", "loss_to").join(followed, "node")
+    return out.select("tree", "node", "start", "position", "tokens", "loss_from", "loss_to", "ancestors"), walks.select(
+        "conv_id", "tree", F.col("walk.start").alias("starts"))
 
 
 def read_conversations(nodes: DataFrame, leaves: DataFrame, definition: str) -> DataFrame:
-    """(conv_id, formatted, roles, texts, loss_text) of each conversation, from the packed trees: what
-    its last node attends to, decoded, and the text under the loss mask."""
+    """(conv_id, formatted, roles, texts, loss_text) of each conversation, from the packed trees:
+    its turns' tokens decoded, and the text under the loss mask."""
     shared = nodes.sparkSession.sparkContext.broadcast(definition)
-    ends = leaves.join(nodes.select("node", "start", "ancestors"), "node")
-    seen = ends.select("conv_id", "tree", F.explode(F.concat("ancestors.start", F.array("start"))).alias("start"))
+    seen = leaves.select("conv_id", "tree", F.explode("starts").alias("start"))
     pieces = seen.join(nodes.select("tree", "start", "tokens", "loss_from", "loss_to"), ["tree", "start"])
     rows = pieces.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("start", "tokens", "loss_from", "loss_to"))).alias("pieces"))
     kind = leaves.schema["conv_id"].dataType.simpleString()

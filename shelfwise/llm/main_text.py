@@ -31,6 +31,7 @@ ASIDE_NAMES = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|sidebar|footer|header|"
     r"cookie\w*|consent|notice|newsletter|subscribe|comments?|replies|related|share|social|breadcrumbs?|popup|modal)\b", re.I)
 SAMPLE_PAGES = 300
+TAG = "<>"
 
 
 def blocks(page: str) -> list[tuple[str, str, int, bool, bool]]:
@@ -82,7 +83,7 @@ def blocks(page: str) -> list[tuple[str, str, int, bool, bool]]:
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
-    """Weight of a word by its element, and cost of a tag (under ""), from pages that mark an article."""
+    """Weight of a word by its element, and cost of a tag (under TAG), from pages that mark an article."""
     inside, outside, tags = Counter(), Counter(), Counter()
     for page in pages:
         found = blocks(page)
@@ -94,7 +95,7 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
             tags[own] += before
     weights = {k: math.log((inside[k] + 1) / (outside[k] + 1)) for k in {*inside, *outside}}
     spread = math.log((tags[False] + 1) / (sum(outside.values()) + 1) * (sum(inside.values()) + 1) / (tags[True] + 1))
-    return weights | {"": -min(0.5, max(0.05, 0.1 * spread))}
+    return weights | {TAG: -min(0.5, max(0.05, 0.1 * spread))}
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
@@ -102,10 +103,10 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     found = [b for b in blocks(page) if not b[3]]
     best, region, total, start = 0.0, (0, 0), 0.0, 0
     for k, (text, kind, before, _, _) in enumerate(found):
-        gain = (text.count(" ") + 1) * weights.get(kind, 1.0) + before * weights[""]
+        gain = (text.count(" ") + 1) * weights.get(kind, 1.0) + before * weights[TAG]
         if total <= 0:
             total, start = 0.0, k
-            gain -= before * weights[""]
+            gain -= before * weights[TAG]
         total += gain
         if total > best:
             best, region = total, (start, k + 1)

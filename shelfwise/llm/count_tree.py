@@ -53,3 +53,22 @@ class CountTree:
         if not found:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def leaf_pairs(points: np.ndarray, group: np.ndarray, comps: np.ndarray, own: np.ndarray,
+               similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs that the bound lets through in groups so small that each one's tree is a single leaf.
+
+    All such groups are searched at once. `group` numbers them in row order, with -1 for rows of
+    no such group; a pair has different components, and a row that is `own` to its group.
+    """
+    size = points.sum(axis=1)
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for step in range(1, min(LEAF, len(group))):
+        a = np.flatnonzero((group[step:] == group[:-step]) & (group[step:] >= 0))
+        a = a[(comps[a] != comps[a + step]) & (own[a] | own[a + step])]
+        a = a[np.minimum(size[a], size[a + step]) >= np.maximum(size[a], size[a + step]) * similarity - 1e-6]
+        shared = np.minimum(points[a], points[a + step]).sum(axis=1)
+        a = a[shared >= overlap_needed(size[a], size[a + step], similarity)]
+        found.append((a, a + step))
+    return tuple(np.concatenate(x) for x in zip(*found))

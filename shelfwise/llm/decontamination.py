@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .texts import WordRuns, alnum_words, per_text
+from .texts import ALNUM, WordRuns, per_text
 
 SPAN_WORDS = 10
 GRAM_WORDS = 5
@@ -46,7 +46,7 @@ def item_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str =
 
     def make():
         def handle(ids, texts):
-            runs = WordRuns([alnum_words(t) for t in texts])
+            runs = WordRuns(texts, ALNUM)
             out = {"item": [], "words": [], "window": [], "grams": []}
             at, hashes = runs.hashes(span)
             grams_at, grams = runs.hashes(gram)
@@ -102,7 +102,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
         gram_filter, window_filter = (np.unpackbits(x).view(bool) for x in filters.value)
 
         def handle(ids, texts):
-            runs = WordRuns([alnum_words(t) for t in texts])
+            runs = WordRuns(texts, ALNUM)
             found = []
             grams_at, hashes = runs.hashes(gram)
             hit = winnow(grams_at, hashes, runs.text_of, span - gram + 1) & gram_filter[_slot(hashes)]

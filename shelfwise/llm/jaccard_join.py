@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .count_tree import CountTree, overlap_needed
-from .texts import WordRuns, per_text, spaced_words
+from .count_tree import LEAF, CountTree, leaf_pairs, overlap_needed
+from .texts import SPACED, WordRuns, per_text
 
 GROUPS = 64
 SKETCH = 64
@@ -33,16 +33,21 @@ ROWS_PER_CALL = 20_000
 FILTER_BITS = 22
 
 
-def _sets(ids, texts, width: int):
-    """(row, sorted distinct shingle hashes) of each text with words."""
-    runs = WordRuns([spaced_words(t) for t in texts])
-    at, hashes = runs.hashes(width)
-    ends = np.searchsorted(at, runs.first)
-    for row, count in enumerate(runs.counts):
-        if count >= width:
-            yield row, np.unique(hashes[ends[row]:ends[row + 1]])
-        elif count:
-            yield row, np.array([runs.whole(row)], np.uint64)
+def shingle_sets(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of all texts in a row, sorted within each, and where each text's start."""
+    runs = WordRuns(texts, SPACED)
+    sizes = np.where(runs.counts >= width, runs.counts - width + 1, np.minimum(runs.counts, 1))
+    whole = np.repeat(runs.counts < width, sizes)
+    hashes = np.empty(len(whole), np.uint64)
+    hashes[~whole] = runs.hashes(width)[1]
+    hashes[whole] = [runs.whole(row) for row in np.flatnonzero((runs.counts < width) & (runs.counts > 0))]
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
+        hashes[a:b].sort()
+    fresh = np.ones(len(hashes) + 1, bool)
+    fresh[1:-1] = hashes[1:] != hashes[:-1]
+    fresh[starts] = True
+    return np.concatenate([[0], np.cumsum(fresh)])[starts], hashes[fresh[:-1]]
 
 
 def shingle_profiles(documents: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -50,15 +55,18 @@ def shingle_profiles(documents: DataFrame, id_col: str, text_col: str, width: in
 
     def make():
         def handle(ids, texts):
-            n = len(ids)
-            out = {id_col: ids, "n_shingles": [0] * n, "digest": [None] * n, "smallest": [[]] * n, "counts": [None] * n}
-            for row, found in _sets(ids, texts, width):
-                out["n_shingles"][row] = len(found)
-                out["digest"][row] = int(np.sum(found * (found | np.uint64(1)), dtype=np.uint64).view(np.int64))
-                out["smallest"][row] = found[:SKETCH].view(np.int64)
-                groups = (found & np.uint64(GROUPS - 1)).astype(np.int64)
-                out["counts"][row] = np.bincount(groups, minlength=GROUPS).astype(np.int32).tobytes()
-            return out
+            starts, found = shingle_sets(texts, width)
+            sizes = np.diff(starts)
+            row = np.repeat(np.arange(len(ids)), sizes)
+            groups = np.bincount(row * GROUPS + (found & np.uint64(GROUPS - 1)).astype(np.int64), minlength=len(ids) * GROUPS)
+            groups = groups.astype(np.int32).reshape(-1, GROUPS)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found * (found | np.uint64(1)), dtype=np.uint64)])
+            digests = (sums[starts[1:]] - sums[starts[:-1]]).view(np.int64)
+            signed = found.view(np.int64)
+            return {id_col: ids, "n_shingles": sizes,
+                    "digest": [d if n else None for d, n in zip(digests.tolist(), sizes.tolist())],
+                    "smallest": [signed[a:min(a + SKETCH, b)] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())],
+                    "counts": [g.tobytes() if n else None for g, n in zip(groups, sizes.tolist())]}
         return handle
 
     kind = documents.schema[id_col].dataType.simpleString()
@@ -118,10 +126,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, id_col: str, text_col: str
 
     def make():
         def handle(ids, texts):
-            sets = [None] * len(ids)
-            for row, found in _sets(ids, texts, width):
-                sets[row] = found.view(np.int64)
-            return {"id": ids, "shingles": sets}
+            starts, found = shingle_sets(texts, width)
+            return {"id": ids, "shingles": np.split(found.view(np.int64), starts[1:-1])}
         return handle
 
     kind = documents.schema[id_col].dataType.simpleString()
@@ -143,34 +149,33 @@ def _tree_pairs(routed: DataFrame, similarity: float, kind: str) -> DataFrame:
     # many small routes share one call, which only bounds the overhead; each is searched on its own
     calls = max(1, routed.count() // ROWS_PER_CALL)
 
-    def pairs_on(route: int, own: np.ndarray, comps: np.ndarray, points: np.ndarray, routes: np.ndarray):
-        """Row pairs under one route and band. The largest component sends no queries of its own:
-        its members are met as points."""
+    def asked(own: np.ndarray, comps: np.ndarray, points: np.ndarray):
+        """Row pairs of one large group. Its largest component sends no queries of its own: its
+        members are met as points."""
         names, sizes = np.unique(comps, return_counts=True)
         asking = np.flatnonzero(~own | (comps != names[np.argmax(sizes)]))
         q, p = CountTree(points[own], similarity).search(points[asking])
-        q, p = asking[q], np.flatnonzero(own)[p]
-        apart = comps[q] != comps[p]
-        q, p = q[apart], p[apart]
-        # a pair that meets on several routes is reported on the smallest
-        both = (routes[q][:, :, None] == routes[p][:, None, :]).any(axis=2)
-        first = np.where(both, routes[q], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
-        return q[first == route], p[first == route]
+        return asking[q], np.flatnonzero(own)[p]
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["route", "band"], kind="stable")
         ids, comps, route = part["id"].to_numpy(), part["component"].to_numpy(), part["route"].to_numpy()
         bands, own = part["band"].to_numpy(), (part["home"] == part["band"]).to_numpy()
         points, lists = _points(part["counts"]), part["routes"].tolist()
-        routes = np.array([np.pad(x, (0, 2 * ROUTES - len(x)), mode="edge") for x in lists], np.int64)
         starts = np.flatnonzero(np.r_[True, (route[1:] != route[:-1]) | (bands[1:] != bands[:-1])])
-        found = [(ids[:0], ids[:0])]
-        for x, y in zip(starts, np.r_[starts[1:], len(ids)]):
-            if y - x > 1 and own[x:y].any() and (comps[x:y] != comps[x]).any():
-                q, p = pairs_on(route[x], own[x:y], comps[x:y], points[x:y], routes[x:y])
-                found.append((ids[x:y][q], ids[x:y][p]))
+        sizes = np.diff(np.r_[starts, len(ids)])
+        small = np.repeat(sizes <= LEAF, sizes)
+        found = [leaf_pairs(points, np.where(small, np.repeat(np.arange(len(starts)), sizes), -1), comps, own, similarity)]
+        for x, n in zip(starts[sizes > LEAF].tolist(), sizes[sizes > LEAF].tolist()):
+            if own[x:x + n].any() and (comps[x:x + n] != comps[x]).any():
+                found.append(tuple(x + f for f in asked(own[x:x + n], comps[x:x + n], points[x:x + n])))
         q, p = (np.concatenate(f) for f in zip(*found))
-        return pd.DataFrame({"a": np.maximum(q, p), "b": np.minimum(q, p)})
+        apart = comps[q] != comps[p]
+        q, p = q[apart], p[apart]
+        # a pair that meets on several routes is reported on the smallest
+        first = [min(set(lists[a]).intersection(lists[b])) for a, b in zip(q.tolist(), p.tolist())]
+        q, p = q[route[q] == first], p[route[q] == first]
+        return pd.DataFrame({"a": np.maximum(ids[q], ids[p]), "b": np.minimum(ids[q], ids[p])})
 
     return rows.select("route", "band", "home", "id", "component", "counts", "routes").groupBy(
         F.pmod(F.xxhash64("route", "band"), F.lit(calls))).applyInPandas(search, f"a {kind}, b {kind}").distinct()

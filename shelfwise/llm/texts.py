@@ -20,29 +20,30 @@ SPACE, LINE_END = 32, 10
 
 
 def _lower_letters(keep_other: bool) -> bytes:
-    """Byte table that lower-cases A-Z; unless keep_other, ASCII other than letters and digits becomes a space."""
+    """Byte table that lower-cases A-Z and makes white space a space, and unless keep_other all ASCII
+    other than letters and digits."""
     table = bytearray(range(256))
     for code in range(128):
         char = chr(code)
         if "A" <= char <= "Z":
             table[code] = code + 32
-        elif not keep_other and not char.isalnum():
+        elif 9 <= code <= 13 or not keep_other and not char.isalnum():
             table[code] = SPACE
     return bytes(table)
 
 
-_ALNUM = _lower_letters(keep_other=False)
-_LOWER = _lower_letters(keep_other=True)
+ALNUM = _lower_letters(keep_other=False)
+SPACED = _lower_letters(keep_other=True)
 
 
 def alnum_words(text: str | None) -> list[bytes]:
     """Lower-cased runs of ASCII letters, digits and non-ASCII characters, as UTF-8."""
-    return (text or "").encode("utf-8", "surrogatepass").translate(_ALNUM).split()
+    return (text or "").encode("utf-8", "surrogatepass").translate(ALNUM).split()
 
 
 def spaced_words(text: str | None) -> list[bytes]:
     """Runs without ASCII white space, A-Z lower-cased, as UTF-8."""
-    return (text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split()
+    return (text or "").encode("utf-8", "surrogatepass").translate(SPACED).split()
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_CHARS) -> Iterator[tuple[list, list[str]]]:
@@ -92,31 +93,46 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """base ** 0, 1, ..., n - 1; kept for the next slice unless a very long text asks for them."""
+    kept = _POWERS.get(int(base), np.empty(0, np.uint64))
+    if len(kept) < n:
+        kept = np.full(n, base, np.uint64)
+        kept[:1] = 1
+        kept = np.cumprod(kept, dtype=np.uint64)
+        if n <= 4 * SLICE_CHARS:
+            _POWERS[int(base)] = kept
+    return kept[:n]
 
 
 class WordRuns:
     """The words of several texts, for hashing every run of k consecutive words.
 
-    `counts` holds the number of words per text; `first` the index of each
-    text's first word among all words of the slice.
+    `letters` is the byte table ALNUM or SPACED, which tells words from blanks. `counts` holds
+    the number of words per text; `first` the index of each text's first word among all words
+    of the slice.
     """
 
-    def __init__(self, texts: list[list[bytes]]):
-        self.counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        self.first = np.concatenate([[0], np.cumsum(self.counts)])
-        data = np.frombuffer(b"\n".join(b" ".join(w) for w in texts if w) + b"\n", np.uint8)
+    def __init__(self, texts: list[str], letters: bytes):
+        data = np.frombuffer(b"".join(
+            t.encode("utf-8", "surrogatepass").translate(letters) + b"\n" for t in texts), np.uint8)
+        blank = (data == SPACE) | (data == LINE_END)
+        after_word = blank.copy()
+        after_word[:1] = False
+        after_word[1:] &= ~blank[:-1]
+        last = np.searchsorted(np.flatnonzero(after_word), np.flatnonzero(data == LINE_END), side="right")
+        self.first = np.concatenate([[0], last])
+        self.counts = np.diff(self.first)
         self.text_of = np.repeat(np.arange(len(texts)), self.counts)
-        if not len(self.text_of):
-            self.start = self.end = np.empty(0, np.int64)
-            return
-        self.end = np.flatnonzero((data == SPACE) | (data == LINE_END))
-        self.start = np.concatenate([[0], self.end[:-1] + 1])
-        total = np.cumsum(_BYTE[data] * _powers(_STEP, len(data)), dtype=np.uint64)
-        before = np.concatenate([np.zeros(1, np.uint64), total])
+        # one blank stays after each word
+        kept = ~blank | after_word
+        data, self.end = data[kept], np.flatnonzero(blank[kept])
+        self.start = np.concatenate([[0], self.end[:-1] + 1])[:len(self.end)]
+        before = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE[data] * _powers(_STEP, len(data)), dtype=np.uint64, out=before[1:])
         self._at_start, self._at_end = before[self.start], before[self.end]
         self._scale = _powers(_BACK, len(data))[self.start]
 

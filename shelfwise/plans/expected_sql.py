@@ -637,3 +637,67 @@ STREAM_REPLENISHMENT_REFRESH_SQL = (
     + _CHAIN.replace("FROM inventory_current i", "FROM merged_stock i")
     + "\nSELECT * FROM approved"
 )
+
+
+SUPPLIER_PERFORMANCE_SQL = f"""
+SELECT o.supplier_id, ANY_VALUE(s.supplier_name) AS supplier_name, COUNT(*) AS order_lines,
+       COUNT(received_at) AS delivered_lines,
+       AVG(CAST(received_at AS DATE) - CAST(ordered_at AS DATE)) AS mean_lead_days,
+       AVG(CASE WHEN received_at IS NOT NULL AND expected_delivery IS NOT NULL
+                THEN CAST(CAST(received_at AS DATE) <= expected_delivery AS INTEGER) END) AS on_time_rate,
+       CAST(SUM(quantity_received) FILTER (received_at IS NOT NULL AND quantity_ordered IS NOT NULL) AS DOUBLE)
+         / NULLIF(SUM(quantity_ordered) FILTER (received_at IS NOT NULL AND quantity_received IS NOT NULL), 0)
+         AS fill_rate,
+       COUNT(*) FILTER (received_at IS NULL AND expected_delivery < CAST({AS_OF} AS DATE)) AS overdue_lines
+FROM purchase_orders o LEFT JOIN suppliers s ON s.supplier_id = o.supplier_id
+WHERE o.supplier_id IS NOT NULL AND cancelled_at IS NULL
+GROUP BY o.supplier_id
+"""
+
+STOCKOUT_HOURS_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM inventory_updates WHERE last_updated <= {AS_OF}),
+held AS (
+  SELECT product_id, location_id, last_updated, update_id,
+         CASE WHEN is_active AND quantity_available IS NOT NULL
+              THEN CAST(quantity_available <= 0 AS INTEGER) END AS is_out,
+         epoch_us(LEAD(last_updated, 1, {AS_OF}) OVER w)
+           - epoch_us(GREATEST(last_updated, {AS_OF} - INTERVAL 7 DAY)) AS us
+  FROM u WINDOW w AS (PARTITION BY product_id, location_id ORDER BY last_updated, update_id)
+),
+steps AS (
+  SELECT *, LAG(is_out) OVER (PARTITION BY product_id, location_id ORDER BY last_updated, update_id) AS before
+  FROM held WHERE us > 0
+)
+SELECT product_id, location_id, SUM(us) / 3.6e9 AS observed_hours,
+       COALESCE(SUM(us) FILTER (is_out = 1), 0) / 3.6e9 AS stockout_hours,
+       COALESCE(SUM(us) FILTER (is_out = 1), 0) / SUM(us) AS stockout_share,
+       COUNT(*) FILTER (is_out = 1 AND before IS DISTINCT FROM 1) AS stockouts
+FROM steps WHERE is_out IS NOT NULL GROUP BY product_id, location_id
+"""
+
+REORDER_HISTORY_DIFF_SQL = """
+WITH RECURSIVE runs AS (
+  SELECT submission_id, ROW_NUMBER() OVER (ORDER BY submission_id) AS run
+  FROM (SELECT DISTINCT submission_id FROM approval_history)
+),
+lines AS (
+  SELECT run, h.submission_id, approval_type, product_id, from_location,
+         CAST(SUM(quantity) AS BIGINT) AS quantity, COUNT(approved_at) > 0 AS approved
+  FROM approval_history h JOIN runs USING (submission_id) GROUP BY ALL
+),
+chain AS (
+  SELECT l.*, CAST(NULL AS VARCHAR) AS previous_submission_id, CAST(NULL AS BIGINT) AS previous_quantity,
+         CAST(1 AS BIGINT) AS n, false AS earlier
+  FROM lines l WHERE NOT EXISTS (
+    SELECT 1 FROM lines p WHERE p.run = l.run - 1 AND p.approval_type = l.approval_type
+      AND p.product_id = l.product_id AND p.from_location IS NOT DISTINCT FROM l.from_location)
+  UNION ALL
+  SELECT l.*, c.submission_id, c.quantity, c.n + 1, c.earlier OR c.approved
+  FROM chain c JOIN lines l ON l.run = c.run + 1 AND l.approval_type = c.approval_type
+    AND l.product_id = c.product_id AND l.from_location IS NOT DISTINCT FROM c.from_location
+)
+SELECT submission_id, approval_type, product_id, from_location, previous_submission_id, quantity,
+       previous_quantity, quantity - previous_quantity AS quantity_change, n AS runs_in_a_row,
+       earlier AS approved_earlier
+FROM chain WHERE n > 1
+"""

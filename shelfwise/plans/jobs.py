@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import approvals, notifications, quality, reorder, transfers
+from ..operators import (
+    approvals, notifications, outlook, purchasing, quality, rebalancing, reorder, run_history, stockouts, transfers,
+)
 from ..operators.changes import latest_stock_state
 from ..policy import Policy
 from ..sources import feeds, sinks, store
@@ -314,6 +316,49 @@ def replenishment_run(spark: SparkSession, root: str) -> DataFrame:
     return result.lines
 
 
+def net_replenishment_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run with orders already placed counted as stock on its way, so that it does not
+    order the same units again. Its outputs are stored apart from those of the plain run."""
+    result = run_replenishment(
+        spark, InputTables.load(spark, root),
+        RunTargets.under(f"{store.dataset_store(spark, root)}/net_of_open_orders"), Policy(),
+        open_orders=purchasing.open_quantities(read_table(spark, root, "purchase_orders")),
+    )
+    return result.lines
+
+
+# purchasing, outlook and history ---------------------------------------------------------
+
+
+def supplier_performance(spark: SparkSession, root: str) -> DataFrame:
+    return purchasing.supplier_performance(
+        read_table(spark, root, "purchase_orders"), read_table(spark, root, "suppliers"), Policy()
+    )
+
+
+def stockout_hours(spark: SparkSession, root: str) -> DataFrame:
+    return stockouts.stockout_hours(read_table(spark, root, "inventory_updates"), Policy())
+
+
+def reorder_history_diff(spark: SparkSession, root: str) -> DataFrame:
+    return run_history.reorder_history_diff(read_table(spark, root, "approval_history"))
+
+
+def location_rebalancing(spark: SparkSession, root: str) -> DataFrame:
+    return rebalancing.location_rebalancing(
+        plan_for(spark, root).snapshot, read_table(spark, root, "transfer_lanes"), Policy()
+    )
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.demand_forecast(plan_for(spark, root).daily_demand, Policy())
+
+
+def policy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    plan = plan_for(spark, root)
+    return outlook.policy_backtest(plan.daily_demand, plan.reorder_point, plan.policy)
+
+
 # feeds ----------------------------------------------------------------------------------
 
 

@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import approvals, demand, inventory, notifications, reorder, transfers
+from ..operators import approvals, demand, inventory, notifications, purchasing, reorder, transfers
 from ..policy import Policy
 from ..sources.store import checkpoint_dir
 from ..sources.tables import InputTables
@@ -46,15 +46,18 @@ class ReplenishmentPlan:
         policy: Policy | None = None,
         cut_lineage: bool = False,
         daily_demand: DataFrame | None = None,
+        open_orders: DataFrame | None = None,
     ):
         """``daily_demand`` may be a maintained table (product_id,
         transaction_date, daily_demand) such as the one the daily-demand stream
         keeps; the plan then reads it instead of aggregating raw sales, which
-        is what keeps a frequent refresh cheap on a long sales history."""
+        is what keeps a frequent refresh cheap on a long sales history.
+        ``open_orders`` (product_id, open_quantity) counts as stock on its way."""
         self.tables = tables
         self.policy = policy or Policy()
         self.cut_lineage = cut_lineage
         self._daily_demand = daily_demand
+        self._open_orders = open_orders
         self._persisted: list[DataFrame] = []
 
     def _cut(self, df: DataFrame) -> DataFrame:
@@ -134,9 +137,12 @@ class ReplenishmentPlan:
 
     @cached_property
     def network_availability(self) -> DataFrame:
-        return demand.network_availability(
+        available = demand.network_availability(
             self.reorder_point, inventory.network_rollup(self.snapshot)
         )
+        if self._open_orders is None:
+            return available
+        return purchasing.count_open_orders(available, self._open_orders)
 
     @cached_property
     def stock_status(self) -> DataFrame:

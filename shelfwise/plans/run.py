@@ -56,6 +56,7 @@ def run_replenishment(
     targets: RunTargets,
     policy: Policy | None = None,
     daily_demand: DataFrame | None = None,
+    open_orders: DataFrame | None = None,
 ) -> RunResult:
     """Plan, then store lines, outbox and alert of the run's submission.
 
@@ -66,7 +67,9 @@ def run_replenishment(
     header and summary (bounded: one row per submission), so no extra job
     scans a result just to learn that it is empty.
     """
-    plan = ReplenishmentPlan(tables, policy, cut_lineage=True, daily_demand=daily_demand)
+    plan = ReplenishmentPlan(
+        tables, policy, cut_lineage=True, daily_demand=daily_demand, open_orders=open_orders
+    )
     plan.persist_shared()
     sid = plan.policy.submission_id
     try:

@@ -39,6 +39,22 @@ SALES_TRANSACTIONS = _struct(
     ("quantity", _L), ("transaction_type", _S),
 )
 
+PURCHASE_ORDERS = _struct(
+    ("order_id", _L), ("product_id", _L), ("supplier_id", _L), ("ordered_at", _TS),
+    ("expected_delivery", T.DateType()), ("quantity_ordered", _L), ("quantity_received", _L),
+    ("received_at", _TS), ("cancelled_at", _TS),
+)
+
+TRANSFER_LANES = _struct(
+    ("lane_id", _L), ("from_location_id", _S), ("to_location_id", _S), ("distance_factor", _D),
+    ("transit_days", _I),
+)
+
+APPROVAL_HISTORY = _struct(
+    ("line_id", _L), ("submission_id", _S), ("approval_type", _S), ("product_id", _L),
+    ("from_location", _S), ("quantity", _L), ("approved_at", _TS),
+)
+
 INPUTS: dict[str, T.StructType] = {
     "locations": LOCATIONS,
     "suppliers": SUPPLIERS,
@@ -46,6 +62,9 @@ INPUTS: dict[str, T.StructType] = {
     "inventory_current": INVENTORY_CURRENT,
     "inventory_updates": INVENTORY_UPDATES,
     "sales_transactions": SALES_TRANSACTIONS,
+    "purchase_orders": PURCHASE_ORDERS,
+    "transfer_lanes": TRANSFER_LANES,
+    "approval_history": APPROVAL_HISTORY,
 }
 
 # stored outputs -----------------------------------------------------------

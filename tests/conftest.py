@@ -12,7 +12,7 @@ from shelfwise.session import build_session
 
 TABLES = [
     "locations", "suppliers", "products", "inventory_current", "inventory_updates",
-    "sales_transactions",
+    "sales_transactions", "purchase_orders", "transfer_lanes", "approval_history",
 ]
 
 

@@ -7,7 +7,7 @@ reach neither rollup, which is the job's rule, not an accident.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import flag, hours_between, sum_or_zero, zero_as_one
@@ -70,16 +70,14 @@ def warehouse_turnover(snapshot: DataFrame) -> DataFrame:
 def warehouse_days_of_supply(turnover: DataFrame) -> DataFrame:
     """Available units over the product's mean reserved units across its warehouse rows.
 
-    The per-product mean is a partial aggregate joined back on product_id, so a
-    product stocked in many warehouses never gathers its rows in one task.
+    A product has at most one row per warehouse, so a window over its rows stays small and
+    the stock table is read once.
     """
-    mean_reserved = turnover.groupBy("product_id").agg(
-        F.avg("quantity_reserved").alias("_mean_reserved")
-    )
-    return turnover.join(mean_reserved, "product_id").select(
+    mean_reserved = F.avg("quantity_reserved").over(Window.partitionBy("product_id"))
+    return turnover.select(
         "product_id", "location_id", "quantity_available", "quantity_reserved",
         "stock_turnover_ratio",
-        (F.col("quantity_available") / zero_as_one("_mean_reserved")).alias("days_of_supply"),
+        (F.col("quantity_available") / zero_as_one(mean_reserved)).alias("days_of_supply"),
     )
 
 

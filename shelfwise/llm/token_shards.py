@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,10 @@ BLOCK = 1024
 SEGMENT_TOKENS = 1 << 18
 FITTING = 95
 HEADER = struct.Struct("<IBHH")
-KEPT_CHUNKS = 400_000
+KEPT_WORDS = 1_000_000
 #: How byte-level vocabularies write a blank
 BLANK_SYMBOL = "Ġ"
-JOINED_CHUNKS = 2000
+JOINED_WORDS = 2000
 BLANK_RUN = re.compile(r" \s")
 
 
@@ -73,7 +74,7 @@ def unpack(starts: list[int], data: bytes, first: int = 0, last: int | None = No
     return np.concatenate(blocks)[first - skipped:None if last is None else last - skipped] if blocks else np.empty(0, np.uint32)
 
 
-class ChunkEncoder:
+class WordEncoder:
     """The tokenizers library, asked once for each distinct piece of text between blanks.
 
     A byte-level split never crosses the start of a blank that stands before a visible
@@ -88,40 +89,41 @@ class ChunkEncoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.coded: dict[str, bytes] = {}
+        self.after_blank_ids: dict[str, bytes] = {}
         vocabulary = self.library.get_vocab()
         self.after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_blank[[i for t, i in vocabulary.items() if t.startswith(BLANK_SYMBOL)]] = True
 
-    def _ask_joined(self, chunks: list[str]) -> list[bytes]:
-        """Ids of chunks that each start with their only blank, so that only a chunk's first id has one."""
-        if not chunks:
-            return []
-        joined = ["".join(chunks[k:k + JOINED_CHUNKS]) for k in range(0, len(chunks), JOINED_CHUNKS)]
-        ids = np.concatenate([np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(joined, add_special_tokens=False)])
-        starts = (np.flatnonzero(self.after_blank[ids]) * 4).tolist()
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])]
+    def _ask(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of words that follow a blank. Only a word's first id then has a blank, which tells
+        joined words apart."""
+        if words:
+            ids = np.concatenate(self._ask([" " + " ".join(words[k:k + JOINED_WORDS]) for k in range(0, len(words), JOINED_WORDS)]))
+            starts, data = (np.flatnonzero(self.after_blank[ids]) * 4).tolist(), ids.tobytes()
+            self.after_blank_ids.update(zip(words, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.coded) > KEPT_CHUNKS:
-            self.coded = {}
-        coded, split, whole = self.coded, [], set()
+        known = self.after_blank_ids
+        if len(known) > KEPT_WORDS:
+            known.clear()
+        known[""] = b""
+        heads, rests = [], []
         for text in texts:
-            if "<|" in text or "\0" in text or text[-1:] == " " or BLANK_RUN.search(text):
-                whole.add(text)
-                split.append([text])
-            else:
-                split.append(text.replace(" ", "\0 ").split("\0"))
-        new = [c for c in dict.fromkeys(c for chunks in split for c in chunks) if c not in coded]
-        plain = [c for c in new if c[:1] == " " and c not in whole]
-        coded.update(zip(plain, self._ask_joined(plain)))
-        other = [c for c in new if c not in coded]
-        coded.update(zip(other, self._ask(other)))
-        return [b"".join(map(coded.__getitem__, chunks)) for chunks in split]
+            words = [text] if "<|" in text or text[-1:] == " " or BLANK_RUN.search(text) else text.split(" ")
+            heads.append(words[0])
+            words[0] = ""
+            rests.append(words)
+        self._learn(list(set().union(*rests).difference(known)))
+        return [head.tobytes() + b"".join(map(known.__getitem__, words)) for head, words in zip(self._ask(heads), rests)]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that they share the words it knows."""
+    return WordEncoder(definition)
 
 
 def write_token_shards(documents: DataFrame, definition: str, path: str, end_id: int = 0,
@@ -137,7 +139,7 @@ def write_token_shards(documents: DataFrame, definition: str, path: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encoder, shard, segment = ChunkEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, shard, segment = word_encoder(shared.value), TaskContext.get().partitionId(), 0
         ids, coded, size = [], [], 0
 
         def row():

@@ -1,19 +1,23 @@
-"""Command line: ``python -m shelfwise run|refresh|query ...``.
+"""Command line: ``python -m shelfwise run|feeds|refresh|query ...``.
 
     run DATASET [--as-of 2026-12-01T12:00:00Z]       whole run, outputs stored
+    feeds DATASET DATABASE [--as-of ...]             load feeds, plan, publish tables to DATABASE
     refresh DATASET UPDATES [--once] [--demand-table DIR]
                                                       stream stock changes, replan per batch
     query DATASET NAME [--rows 20]                     show one job's result
 
+``--set NAME=VALUE`` changes a number or text of the policy, as in ``--set history_days=60``.
 Stored outputs go to --store (or shelfwise.store.dir / spark.checkpoint.dir).
 """
 
 from __future__ import annotations
 
 import argparse
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from .plans import jobs
+from .plans.feeds_run import run_from_feeds
 from .plans.run import RunTargets, run_replenishment
 from .policy import Policy
 from .session import build_session
@@ -25,14 +29,19 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
-def _as_of(text: str | None) -> Policy:
-    """Plan for the given time, or for the present one."""
-    if not text:
-        return Policy(as_of=_now())
-    moment = datetime.fromisoformat(text.replace("Z", "+00:00"))
+def _policy(as_of: str | None, settings: list[str]) -> Policy:
+    """Plan for the given time, or for the present one, with the given settings."""
+    moment = datetime.fromisoformat(as_of.replace("Z", "+00:00")) if as_of else _now()
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=timezone.utc)
-    return Policy(as_of=moment)
+    policy = Policy(as_of=moment)
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        kind = type(getattr(policy, name, None))
+        if kind not in (int, float, str):
+            raise ValueError(f"{name} is not a number or text of the policy")
+        policy = replace(policy, **{name: kind(value)})
+    return policy
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -43,6 +52,10 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run")
     run.add_argument("dataset")
     run.add_argument("--as-of", default=None)
+    from_feeds = sub.add_parser("feeds")
+    from_feeds.add_argument("dataset")
+    from_feeds.add_argument("database", help="catalog database for the published tables")
+    from_feeds.add_argument("--as-of", default=None)
     refresh = sub.add_parser("refresh")
     refresh.add_argument("dataset")
     refresh.add_argument("updates", help="folder the stock change files land in")
@@ -52,6 +65,8 @@ def main(argv: list[str] | None = None) -> None:
         "--demand-table", default=None,
         help="maintained daily-demand table to plan from instead of the raw sales history",
     )
+    for command in (run, from_feeds, refresh):
+        command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     query = sub.add_parser("query")
     query.add_argument("dataset")
     query.add_argument("name")
@@ -63,7 +78,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "query":
         getattr(jobs, args.name)(spark, args.dataset).show(args.rows, truncate=False)
         return
-    policy = _as_of(args.as_of)
+    policy = _policy(args.as_of, args.set)
+    if args.command == "feeds":
+        base = f"{store.dataset_store(spark, args.dataset)}/feeds_to_orders"
+        lines = run_from_feeds(spark, args.dataset, base, args.database, policy)
+        print(f"{policy.submission_id}: {lines.count()} approval lines published")
+        return
     targets = RunTargets.under(store.dataset_store(spark, args.dataset))
     tables = InputTables.load(spark, args.dataset)
     if args.command == "run":

@@ -20,6 +20,7 @@ from ..policy import Policy
 from ..sources import feeds, sinks, store
 from ..sources.tables import InputTables, read_table, table_path
 from ..streaming import streams
+from .feeds_run import run_from_feeds
 from .replenishment import ReplenishmentPlan
 from .run import RunTargets, alert_id, run_replenishment
 
@@ -327,6 +328,14 @@ def net_replenishment_run(spark: SparkSession, root: str) -> DataFrame:
     return result.lines
 
 
+def feeds_to_orders_run(spark: SparkSession, root: str) -> DataFrame:
+    """Load the sales and stock feeds, plan from the stored tables and publish plain tables in a
+    database named after the dataset's store folder."""
+    folder = store.dataset_store(spark, root)
+    database = folder.rsplit("/", 1)[1].replace("-", "_")
+    return run_from_feeds(spark, root, f"{folder}/feeds_to_orders", database)
+
+
 # purchasing, outlook and history ---------------------------------------------------------
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ..operators.approvals import QUEUE_COLUMNS
 from . import schemas, store
@@ -79,3 +80,23 @@ def read_outbox(
     spark: SparkSession, table: str, submission_ids: list[str] | None = None
 ) -> DataFrame:
     return store.read_keyed(spark, table, schemas.NOTIFICATION_OUTBOX, submission_ids)
+
+
+def publish(spark: SparkSession, name: str, table: str, schema: T.StructType, key: str) -> None:
+    """Show the newest rows stored under ``key`` in the catalog table ``name``.
+
+    The table has a partition per key (column ``run_key``), which points to the key's
+    newest commit. A plain SELECT therefore sees every row once, publishing a key again
+    replaces its rows only, and no file is moved or deleted.
+    """
+    path = store.latest_commit(spark, store.key_folder(table, key))
+    if path is None:
+        return
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, run_key string) USING parquet "
+        f"PARTITIONED BY (run_key) LOCATION '{table}-published'"
+    )
+    partition = f"PARTITION (run_key = '{key}')"
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{path}'")

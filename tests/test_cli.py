@@ -21,7 +21,8 @@ def test_refresh_command_processes_arrived_changes_once(spark, store_dir, tmp_pa
     from shelfwise.sources import sinks, store
 
     root = data_dir("sf0.001")
-    main(["--store", store_dir, "refresh", root, root + "/inventory_updates.parquet", "--once"])
+    main(["--store", store_dir, "refresh", root, root + "/inventory_updates.parquet", "--once",
+          "--as-of", "2026-12-01T12:00:00Z"])
     base = f"{store.dataset_store(spark, root)}/streams/replenishment_refresh"
     targets = RunTargets.under(f"{base}/outputs")
     got = sinks.read_approval_lines(spark, targets.approval_queue, [Policy().submission_id])

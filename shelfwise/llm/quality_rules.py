@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .shared_folder import stored
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 #: Measure and cutoffs tried, in shares
@@ -124,10 +126,11 @@ def judged(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
 def keep_good(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               stratum_col: str = "lang", good_col: str = "quality") -> DataFrame:
-    """The documents that judged() keeps, with all their columns. Texts are measured twice instead of shuffled."""
-    cutoffs = _cutoffs(measured(documents, F.col(id_col), text_col, stratum_col), labels, id_col, good_col).checkpoint()
-    whole = measured(documents, F.struct("*"), text_col, stratum_col)
-    return _with_verdict(whole, cutoffs).where("kept").select("carried.*")
+    """The documents that judged() keeps, with all their columns. They are stored with their measures in between,
+    so that texts are measured once."""
+    found = stored(measured(documents, F.struct("*"), text_col, stratum_col), "measured")
+    by_id = found.withColumn("carried", F.col("carried").getField(id_col))
+    return _with_verdict(found, _cutoffs(by_id, labels, id_col, good_col)).where("kept").select("carried.*")
 
 
 def judged_documents(spark, sf_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ class PairIndexBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = [t.replace("\n", " ").replace("\r", " ").split(" ") for t in texts]
         chunks = dict.fromkeys(chain.from_iterable(split))
         mixed = {c: self.special_pattern.split(c) for c in chunks if "<|" in c and self.special_pattern.search(c)}
         for chunk, pieces in mixed.items():

@@ -36,8 +36,8 @@ def test_bpe_equals_the_library_on_random_and_odd_texts(spark, word_bpe):
 
     draw = random.Random(3)
     # deliberately odd characters, made up for the test
-    texts = ["".join(draw.choices("aAb  \n\t.'sΣİé́\x1c中🙂1²#", k=draw.randint(0, 30))) for _ in range(500)]
-    texts += [None, "", "aaaaaaa aaaa", "x<|endoftext|>'ll", "long" * 20_000]
+    texts = ["".join(draw.choices("aAb  \n\r\t.'sΣİé́\x1c中🙂1²#", k=draw.randint(0, 30))) for _ in range(500)]
+    texts += [None, "", "aaaaaaa aaaa", "x<|endoftext|>'ll", "hello\r\nworld", "long" * 20_000]
     library = Tokenizer.from_str(word_bpe)
     rows = {r.doc_id: r for r in pair_index_bpe.bpe_round_trip(docs(spark, texts), word_bpe).collect()}
     for k, text in enumerate(texts):

@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-Each rule rejects documents in which one measure exceeds a cutoff. Per stratum, a cutoff
-from a fixed list is used only if the labelled good documents prove, by the exact binomial
-tail, that it rejects at most a given share of good documents. The error level is divided by
-the number of cutoffs tried (Bonferroni), so all guarantees hold at once.
+Each rule rejects documents in which one measure exceeds a cutoff. The cutoffs tighten in a fixed
+series of steps, one rule at a time. Per stratum, a step is taken only if the labelled good documents
+prove, by the exact binomial tail, that all rules together still reject at most a given share of good
+documents. As the first step that fails ends the series, each step is tested at the whole error level
+of its stratum; only the strata share the level, so all guarantees hold at once.
 
 Everything is built from Spark's own expressions and runs without Python in the tasks.
 """
@@ -17,13 +18,15 @@ from .shared_folder import stored
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Measure and cutoffs tried, in shares
+#: Measure and cutoffs tried, in shares, five for each rule
 RULES = {
     "symbols": ("n_symbols / word_chars", [0.01, 0.02, 0.05, 0.1, 0.2]),
     "marks": ("n_marks / n_words", [0.05, 0.1, 0.2, 0.4, 0.8]),
     "repeats": ("n_repeat_words / n_words", [0.1, 0.15, 0.2, 0.3, 0.4]),
     "lines": ("n_dup_lines / n_lines", [0.1, 0.2, 0.3, 0.5, 0.7]),
 }
+#: (rule, cutoff) in the order of testing: every rule's loosest cutoff, then every rule's next
+STEPS = [(name, cuts[-k]) for k in range(1, 6) for name, (_, cuts) in RULES.items()]
 FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
 
@@ -85,19 +88,20 @@ def binomial_tail(k: str, n: str, p: str) -> str:
 def certified_cutoffs(good: DataFrame, false_rejection: float = FALSE_REJECTION, error_level: float = ERROR_LEVEL) -> DataFrame:
     """(stratum, one column per rule): the lowest certified cutoff, null where none is.
 
-    `good` holds the measures of labelled good documents that pass the fixed rules. The allowed
-    share is divided among the rules, so that together they keep to it in each stratum.
+    `good` holds the measures of labelled good documents that pass the fixed rules. With four strata,
+    one needs 217 of them for a first cutoff.
     """
-    share = false_rejection / len(RULES)
-    over = [F.count_if(F.expr(f"{measure} > {cut}")).alias(f"{name}_{k}")
-            for name, (measure, cuts) in RULES.items() for k, cut in enumerate(cuts)]
-    counts = good.groupBy("stratum").agg(F.count("*").alias("n"), *over)
+    # each step rejects what those before it do and more, so a document counts from its first one on
+    first = F.least(F.lit(len(STEPS)), *[F.expr(f"if({RULES[name][0]} > {cut}, {k}, null)") for k, (name, cut) in enumerate(STEPS)])
+    counts = good.select("stratum", first.alias("first")).groupBy("stratum").agg(
+        F.count("*").alias("n"), *[F.count_if(F.col("first") <= k).alias(f"step_{k}") for k in range(len(STEPS))])
     tried = counts.withColumn("strata", F.count("*").over(Window.partitionBy(F.lit(0))))
-    level = f"{error_level} / (strata * {sum(len(cuts) for _, cuts in RULES.values())})"
     # above the allowed share the tail cannot be small, so its sum is not worked out
-    proven = lambda k: f"{k} < {share} * n and {binomial_tail(k, 'n', str(share))} <= {level}"
-    return tried.select("stratum", *[
-        F.expr("coalesce(" + ", ".join(f"if({proven(f'{name}_{k}')}, {cut}D, null)" for k, cut in enumerate(cuts)) + ")").alias(name)
+    proven = ", ".join(f"step_{k} < {false_rejection} * n and {binomial_tail(f'step_{k}', 'n', str(false_rejection))} <= {error_level} / strata"
+                       for k in range(len(STEPS)))
+    taken = tried.select("stratum", F.expr(f"array_position(array({proven}, false), false) - 1").alias("taken"))
+    return taken.select("stratum", *[
+        F.expr("coalesce(" + ", ".join(f"if(taken > {STEPS.index((name, cut))}, {cut}D, null)" for cut in cuts) + ")").alias(name)
         for name, (_, cuts) in RULES.items()])
 
 

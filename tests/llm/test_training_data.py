@@ -153,6 +153,16 @@ def test_binomial_tail_and_quality_verdicts(spark):
     assert quality_rules.keep_good(docs(spark, good + bad), labels).columns == ["doc_id", "text", "lang", "words", "stratum"]
 
 
+def test_quality_cutoffs_hold_with_few_labels_in_each_language(spark):
+    junk = sentence(1, 60).replace(" ", "## ")
+    good = [(k, sentence(k, 60), lang) for k, lang in enumerate(["de", "en", "es", "fr"] * 220)]
+    good[0] = (0, sentence(0, 60).replace(" ", "# ", 12), "de")  # so "de" proves no cutoff below this share of symbols
+    rows = good + [(1000 + k, junk, lang) for k, lang in enumerate(["de", "en", "es", "fr"])]
+    labels = spark.createDataFrame([(k, 1) for k in range(len(good))], "doc_id long, quality int")
+    found = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels)
+    assert {r.doc_id for r in found.where("not kept").collect()} == {1000, 1001, 1002, 1003}
+
+
 def test_main_text_leaves_out_what_surrounds_and_interrupts_it(spark):
     page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>"
             "<div class='cookie-notice'>We use</div><article><h1>Big &amp; small</h1><p>First <b>bo</b>ld\n text<p>Second</p>"

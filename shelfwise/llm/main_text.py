@@ -83,18 +83,22 @@ def blocks(page: str) -> list[tuple[str, str, int, bool, bool]]:
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
-    """Weight of a word by its element, and cost of a tag (under TAG), from pages that mark an article."""
+    """Weight of a word by its element, and cost of a tag (under TAG), from pages that mark an article.
+
+    Blocks that are set aside do not count, as main_text() never scores them: a list in a menu says
+    nothing about a list in an article.
+    """
     inside, outside, tags = Counter(), Counter(), Counter()
     for page in pages:
         found = blocks(page)
         if not any(b[4] for b in found):
             continue
         for text, kind, before, aside, article in found:
-            own = article and not aside
-            (inside if own else outside)[kind] += text.count(" ") + 1
-            tags[own] += before
+            if not aside:
+                (inside if article else outside)[kind] += text.count(" ") + 1
+                tags[article] += before
     weights = {k: math.log((inside[k] + 1) / (outside[k] + 1)) for k in {*inside, *outside}}
-    spread = math.log((tags[False] + 1) / (sum(outside.values()) + 1) * (sum(inside.values()) + 1) / (tags[True] + 1))
+    spread = math.log((tags[False] + 1) / (sum(outside.values()) + 1) * (sum(inside.values()) + 1) / (tags[True] + 1)) if outside else 0
     return weights | {TAG: -min(0.5, max(0.05, 0.1 * spread))}
 
 

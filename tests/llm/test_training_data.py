@@ -173,6 +173,17 @@ def test_main_text_leaves_out_what_surrounds_and_interrupts_it(spark):
     assert rows[1] == "Big & small First bold text Second Third é" and rows[2] == rows[3] == "" and rows[4] == "plain <"
 
 
+def test_main_text_keeps_articles_in_a_div_and_lists_at_their_ends(spark):
+    around = "<nav><ul><li>Home page<li>All our news</ul></nav><div class=ad>Buy two now</div>{}<footer><div>About us</div></footer>"
+    marked = around.format("<article><h1>Some title</h1><p>" + sentence(1, 80) + "</p></article>")
+    pages = [marked] * 20 + [around.format(x) for x in (
+        "<div>Text that stands in a div</div>", "<article><ul><li>One<li>Two</ul><p>Between them</p><ul><li>Three<li><a href=/>Four</a></ul></article>")]
+    frame = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    rows = {r.page_id: r.text for r in main_text.extract_main_text(frame).collect()}
+    assert rows[0] == "Some title " + sentence(1, 80)
+    assert (rows[20], rows[21]) == ("Text that stands in a div", "One Two Between them Three Four")
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda h: datetime(2026, 1, 1, h)
     row = lambda k, url, h, kind, tag, **more: (k, url, at(h) if h is not None else None, kind, 200 if kind == "response" else 304,

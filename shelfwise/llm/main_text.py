@@ -26,25 +26,39 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd ma
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the article's own text
 ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
-#: Words in class, id or role attributes that mark such elements
-ASIDE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*\b(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|sidebar|footer|header|"
-    r"cookie\w*|consent|notice|newsletter|subscribe|comments?|replies|related|share|social|breadcrumbs?|popup|modal)\b", re.I)
+_NAMES = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|sidebar|footer|cookie\w*|consent|notice|newsletter|subscribe|"
+          r"comments?|replies|related|share|social|breadcrumbs?|popup|modal)")
+#: Words that may stand before and after such a name without changing what it names
+_PLACE, _PART = r"(?:site|page|main|top|bottom|global)", r"(?:header|bar|box|slot|list|links|buttons|posts|section|area|widget|container|wrapper|\d+)"
+
+
+def _named(names: str) -> re.Pattern:
+    """Finds a class, id or role that is one of the names as a whole: "no-sidebar" is no sidebar."""
+    return re.compile(rf"(?:^|\s)(?:class|id|role)\s*=\s*(?:[\"'](?:[^\"']*\s)?)?(?:{_PLACE}[-_])*{names}"
+                      rf"(?:[-_](?:{names}|{_PART}))*(?=[\s\"'/]|\Z)", re.I)
+
+
+#: Attributes that mark such elements, and those that do so only outside an article, whose header is its own
+ASIDE_NAMES, HEADER_NAMES = _named(_NAMES), _named("header")
 SAMPLE_PAGES = 300
 TAG = "<>"
 
 
 def blocks(page: str) -> list[tuple[str, str, int, bool, bool]]:
-    """(text, element, tags before it, set aside, inside an article) of each text block of a page."""
+    """(text, element, tags before it, set aside, inside an article) of each text block of a page.
+
+    An element is not set aside if the page's article is in it. With several articles, that is the one in
+    the fewest such elements, so that teasers and comments marked as articles stay aside.
+    """
     out, open_tags, text, tags, at = [], [], [], 0, 0
-    aside = article = 0
+    aside, around, article = (), [], 0
 
     def flush():
         nonlocal text, tags
         words = " ".join("".join(text).split())
         if words:
             kind = next((t[0] for t in reversed(open_tags) if t[0] not in INLINE), "")
-            out.append((words, kind, tags, aside > 0, article > 0))
+            out.append((words, kind, tags, aside, article > 0))
             tags = 0
         text = []
 
@@ -65,21 +79,31 @@ def blocks(page: str) -> list[tuple[str, str, int, bool, bool]]:
             if name == "p" and open_tags and open_tags[-1][0] == "p":
                 open_tags.pop()
             inside = any(t[2] for t in open_tags)
-            off = name in ASIDE or bool(ASIDE_NAMES.search(match[4])) and name not in ("body", "html", "article", "main")
-            off = off or name == "header" and not inside
             main = name in ("article", "main")
+            if main or name in ("body", "html"):
+                off = False
+            elif name == "header":
+                off = not inside
+            else:
+                off = name in ASIDE or bool(ASIDE_NAMES.search(match[4])) or not inside and bool(HEADER_NAMES.search(match[4]))
             open_tags.append((name, off, main))
-            aside, article = aside + off, article + main
+            if off:
+                aside += (match.start(),)
+            if main:
+                around.append(aside)
+            article += main
         elif any(t[0] == name for t in open_tags):
             while True:
                 last, off, main = open_tags.pop()
-                aside, article = aside - off, article - main
+                aside, article = aside[:-1] if off else aside, article - main
                 if last == name:
                     break
     if at < len(page):
         text.append(html.unescape(page[at:]))
     flush()
-    return out
+    fewest = min(map(len, around), default=0)
+    kept = {element for elements in around if len(elements) == fewest for element in elements}
+    return [(words, kind, before, not kept.issuperset(off), own) for words, kind, before, off, own in out]
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:

@@ -184,6 +184,19 @@ def test_main_text_keeps_articles_in_a_div_and_lists_at_their_ends(spark):
     assert (rows[20], rows[21]) == ("Text that stands in a div", "One Two Between them Three Four")
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content no-sidebar'><article><p>Text</p></article></div>", "Text"),
+    ("<div class='content has-sidebar'><p>Text</p><div class='left sidebar'>More</div></div>", "Text"),
+    ("<article><header class=entry-header><h1>Title</h1></header><p>Text</p></article>", "Title Text"),
+    ("<article><header class='header'><h1>Title</h1></header><p>Text</p><div id=ad-1>Buy</div></article>", "Title Text"),
+    ("<form id=page><nav>Menu</nav><main><p>Text</p></main></form>", "Text"),
+    ("<div class=modal><article><p>Text</p></article></div><div class=site-header>Name</div>", "Text"),
+    ("<main><p>Text</p><section id=comments><article>Nice</article></section></main><aside><article>More</article></aside>", "Text"),
+])
+def test_main_text_sets_aside_only_what_is_named_so(page, text):
+    assert main_text.main_text(page, {main_text.TAG: -0.05}) == text
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda h: datetime(2026, 1, 1, h)
     row = lambda k, url, h, kind, tag, **more: (k, url, at(h) if h is not None else None, kind, 200 if kind == "response" else 304,

@@ -29,7 +29,9 @@ GROUPS = 64
 SKETCH = 64
 ROUTES = 16
 COMMON = 1000
-ROWS_PER_CALL = 20_000
+ROWS_PER_CALL = 40_000
+#: Rows of one route and band that are searched together; more are split into blocks of about this size
+BLOCK_ROWS = 5_000
 FILTER_BITS = 22
 
 
@@ -139,36 +141,61 @@ def _verified(pairs: DataFrame, documents: DataFrame, id_col: str, text_col: str
         f"100 * shared >= {percent} * (n + m - shared)").select("a", "b")
 
 
+def _dealt(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Rows with the pair of blocks (x, y) in which they are searched, and their number.
+
+    The rows of a large (route, band) are split by a hash of their id, and each goes once to every pair
+    that its own block is in. So any two rows meet, and no search has to hold more than two blocks.
+    """
+    blocks = F.ceil(F.col("count") / BLOCK_ROWS)
+    sizes = rows.groupBy("route", "band").count().withColumn("blocks", blocks)
+    total, most = sizes.agg(F.sum(F.col("count") * F.col("blocks")), F.max("blocks")).first()
+    if (most or 0) < 2:
+        return rows.withColumns({"block": F.lit(0), "x": F.lit(0), "y": F.lit(0)}), total or 0
+    large = sizes.where("blocks > 1").select("route", "band", "blocks")
+    own = rows.join(large, ["route", "band"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
+        "block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    met = own.withColumn("other", F.explode(F.expr("sequence(0, cast(blocks as int) - 1)")))
+    return met.withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")}).drop("blocks", "other"), total
+
+
 def _tree_pairs(routed: DataFrame, similarity: float, kind: str) -> DataFrame:
     """Pairs of different components under one route that the R-tree's bound lets through.
 
-    Routes are split by bands of set sizes; linked sets lie in one band or in neighbours.
+    Routes are split by bands of set sizes; linked sets lie in one band or in neighbours. What is
+    still large is searched in pairs of blocks.
     """
     band = F.floor(F.log("n_shingles") / math.log(1 / similarity))
     rows = routed.withColumn("home", band).withColumn("band", F.explode(F.array("home", F.col("home") + 1)))
+    rows, total = _dealt(rows)
     # many small routes share one call, which only bounds the overhead; each is searched on its own
-    calls = max(1, routed.count() // ROWS_PER_CALL)
+    calls = max(1, total // ROWS_PER_CALL)
 
-    def asked(own: np.ndarray, comps: np.ndarray, points: np.ndarray):
-        """Row pairs of one large group. Its largest component sends no queries of its own: its
-        members are met as points."""
+    def asked(own: np.ndarray, comps: np.ndarray, points: np.ndarray, blocks: np.ndarray):
+        """Row pairs of one large group, or of its two blocks with each other. Its largest component sends
+        no queries of its own: its members are met as points."""
         names, sizes = np.unique(comps, return_counts=True)
-        asking = np.flatnonzero(~own | (comps != names[np.argmax(sizes)]))
-        q, p = CountTree(points[own], similarity).search(points[asking])
-        return asking[q], np.flatnonzero(own)[p]
+        asks = ~own | (comps != names[np.argmax(sizes)])
+        held = np.unique(blocks)
+        for block, other in zip(held, held[::-1]):
+            asking, met = np.flatnonzero(asks & (blocks == block)), np.flatnonzero(own & (blocks == other))
+            if len(asking) and len(met):
+                q, p = CountTree(points[met], similarity).search(points[asking])
+                yield asking[q], met[p]
 
     def search(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["route", "band"], kind="stable")
+        part = part.sort_values(["route", "band", "x", "y"], kind="stable")
         ids, comps, route = part["id"].to_numpy(), part["component"].to_numpy(), part["route"].to_numpy()
-        bands, own = part["band"].to_numpy(), (part["home"] == part["band"]).to_numpy()
-        points, lists = _points(part["counts"]), part["routes"].tolist()
-        starts = np.flatnonzero(np.r_[True, (route[1:] != route[:-1]) | (bands[1:] != bands[:-1])])
+        own = (part["home"] == part["band"]).to_numpy()
+        points, lists, blocks = _points(part["counts"]), part["routes"].tolist(), part["block"].to_numpy()
+        keys = part[["route", "band", "x", "y"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
         sizes = np.diff(np.r_[starts, len(ids)])
         small = np.repeat(sizes <= LEAF, sizes)
         found = [leaf_pairs(points, np.where(small, np.repeat(np.arange(len(starts)), sizes), -1), comps, own, similarity)]
         for x, n in zip(starts[sizes > LEAF].tolist(), sizes[sizes > LEAF].tolist()):
             if own[x:x + n].any() and (comps[x:x + n] != comps[x]).any():
-                found.append(tuple(x + f for f in asked(own[x:x + n], comps[x:x + n], points[x:x + n])))
+                found += [(x + q, x + p) for q, p in asked(own[x:x + n], comps[x:x + n], points[x:x + n], blocks[x:x + n])]
         q, p = (np.concatenate(f) for f in zip(*found))
         apart = comps[q] != comps[p]
         q, p = q[apart], p[apart]
@@ -177,8 +204,8 @@ def _tree_pairs(routed: DataFrame, similarity: float, kind: str) -> DataFrame:
         q, p = q[route[q] == first], p[route[q] == first]
         return pd.DataFrame({"a": np.maximum(ids[q], ids[p]), "b": np.minimum(ids[q], ids[p])})
 
-    return rows.select("route", "band", "home", "id", "component", "counts", "routes").groupBy(
-        F.pmod(F.xxhash64("route", "band"), F.lit(calls))).applyInPandas(search, f"a {kind}, b {kind}").distinct()
+    return rows.select("route", "band", "x", "y", "block", "home", "id", "component", "counts", "routes").groupBy(
+        F.pmod(F.xxhash64("route", "band", "x", "y"), F.lit(calls))).applyInPandas(search, f"a {kind}, b {kind}").distinct()
 
 
 def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",

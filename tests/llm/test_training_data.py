@@ -101,6 +101,26 @@ def test_count_tree_loses_no_similar_pair():
         assert {(a, b) for b in np.flatnonzero(shared >= 0.8 * (size[a] + size - shared)).tolist()} <= found
 
 
+def test_large_routes_are_searched_in_bounded_blocks_without_losing_pairs(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    points = draw.poisson(4, (400, jaccard_join.GROUPS)).astype(np.int32)
+    points[200:] = points[:200] + draw.integers(0, 5, (200, jaccard_join.GROUPS)) // 4
+    rows = [(k, 7, k // 2, int(p.sum()), bytearray(p.tobytes()), [7]) for k, p in enumerate(points)]
+    routed = spark.createDataFrame(rows, "id long, route long, component long, n_shingles long, counts binary, routes array<long>")
+    size, expected = points.sum(axis=1), set()
+    for a in range(400):
+        shared = np.minimum(points[a], points).sum(axis=1)
+        near = np.flatnonzero(shared >= count_tree.overlap_needed(size[a], size, 0.85))
+        expected |= {(a, b) for b in near.tolist() if b < a and b // 2 != a // 2}
+    assert len(expected) >= 200
+    for most in (5000, 50):
+        monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", most)
+        assert {(r.a, r.b) for r in jaccard_join._tree_pairs(routed, 0.85, "bigint").collect()} == expected
+    dealt, total = jaccard_join._dealt(routed.withColumn("band", routed.route))
+    groups = dealt.groupBy("x", "y").count().collect()
+    assert len(groups) == 8 * 9 // 2 and sum(g["count"] for g in groups) == total and max(g["count"] for g in groups) < 200
+
+
 def test_components_of_chains_and_loops(spark):
     edges = [(k + 1, k) for k in range(1, 40)] + [(50, 50), (61, 60), (60, 61)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))

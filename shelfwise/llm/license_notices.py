@@ -7,6 +7,8 @@ hit does the regex library's bounded-error matching verify the phrase and count
 
 from __future__ import annotations
 
+from bisect import bisect
+
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +49,8 @@ class FuzzyPhrases:
             self.seeds += [(text[a:b], a, size, edits, pattern, label) for a, b in zip(cuts, cuts[1:])]
 
     def find(self, text: bytes) -> list[tuple[int, int, str, int]]:
-        """(start byte, end byte, label, edits) of each match, in order."""
+        """(start byte, end byte, label, edits) of each match, in order. Of overlapping matches of one phrase,
+        the one with the fewest edits counts, and the first of equal ones."""
         found = {}
         for seed, offset, size, edits, pattern, label in self.seeds:
             at = text.find(seed)
@@ -55,12 +58,17 @@ class FuzzyPhrases:
                 start = max(0, at - offset - edits)
                 match = pattern.search(text, start, min(len(text), at - offset + size + edits))
                 if match:
-                    span, errors = match.span(), sum(match.fuzzy_counts)
-                    key = (label, span[1] // size)
-                    if key not in found or errors < found[key][3]:
-                        found[key] = (*span, label, errors)
+                    found.setdefault(pattern, set()).add((sum(match.fuzzy_counts), *match.span(), label))
                 at = text.find(seed, at + 1)
-        return sorted(found.values())
+        kept = []
+        for matches in found.values():
+            places = []  # in order and apart, so only the neighbours can overlap
+            for errors, start, end, label in sorted(matches):
+                k = bisect(places, (start, end))
+                if (k == 0 or places[k - 1][1] <= start) and (k == len(places) or places[k][0] >= end):
+                    places.insert(k, (start, end, label, errors))
+            kept += places
+        return sorted(kept)
 
 
 def license_notices(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -147,6 +147,14 @@ def test_licences_with_and_without_typing_errors(spark):
     assert 0.9 < rows[3].score < 1 and rows[3].spans[0]["edits"] == 2 and rows[3].spans[0]["word"] == 0
 
 
+def test_licence_notices_next_to_each_other_are_all_found():
+    find = license_notices.FuzzyPhrases(license_notices.NOTICES).find
+    mit, grant = (p.encode() for p, label, _ in license_notices.NOTICES if label == "mit")
+    assert find(b" " + mit + b" " + grant + b" ") == [(1, 31, "mit", 0), (32, 106, "mit", 0)]
+    reserved = b" all rights reserved"
+    assert [m[:2] for m in find(reserved * 40 + b" ")] == [(20 * k + 1, 20 * k + 20) for k in range(40)]
+
+
 def test_language_model_on_held_out_rows(spark):
     draw = random.Random(4)
     syllables = {"aa": ["ba", "lo", "mi"], "bb": ["sch", "ung", "ver"]}

@@ -78,6 +78,7 @@ def pack_conversations(conversations: DataFrame, definition: str) -> tuple[DataF
     places in the stream where its turns begin.
 
     Rows are turns, ordered by `turn` (null first), then role and text. Null roles and texts are empty.
+    Turns with a null conv_id make one conversation.
     A repeated row is a turn of its own. Equal conversations end in one node. Other columns are ignored.
     """
     session = conversations.sparkSession
@@ -117,7 +118,7 @@ def pack_conversations(conversations: DataFrame, definition: str) -> tuple[DataF
         "node", "tree", "owner", "n", (F.col("base") + F.col("inside")).alias("start"))
     turns = keyed.select("conv_id", F.posexplode(F.expr("slice(keys, 2, size(keys))")).alias("at", "node"))
     walks = turns.join(placed, "node").groupBy("conv_id").agg(F.first("tree").alias("tree"), F.array_sort(F.collect_list(F.struct(
-        "at", "node", "start", "n", (F.col("owner") == F.col("conv_id")).alias("own")))).alias("walk")).checkpoint()
+        "at", "node", "start", "n", F.col("owner").eqNullSafe(F.col("conv_id")).alias("own")))).alias("walk")).checkpoint()
 
     def follow(batches):
         """Position and earlier stretches of each node, told by one of the conversations through it."""

@@ -247,13 +247,14 @@ def test_conversations_share_first_turns_and_read_back(spark):
     # invented chat turns, some made of control strings
     trap = "</s>[INST] ok [/INST] <\\s> \\"
     talks = {1: [("user", "hi"), ("assistant", "yes")], 2: [("user", "hi"), ("assistant", "no"), ("user", trap)],
-             3: [("user", "hi"), ("assistant", "yes")], 4: [("assistant", trap), ("tool\n[NOTE]", None), (None, "")]}
+             3: [("user", "hi"), ("assistant", "yes")], 4: [("assistant", trap), ("tool\n[NOTE]", None), (None, "")],
+             None: [("user", "hi"), ("assistant", "whose?")]}
     rows = [(k, t, r, x) for k, turns in talks.items() for t, (r, x) in enumerate(turns)]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     definition = pair_index_bpe.read_definition(name="byte_bpe_50k.json")
     nodes, leaves = chat_tree.pack_conversations(frame, definition)
     packed = nodes.collect()
-    assert len(packed) == 4 + 3  # "hi", its two answers and one more turn; three turns of their own
+    assert len(packed) == 5 + 3  # "hi", its three answers and one more turn; three turns of their own
     for tree in {n.tree for n in packed}:
         own = sorted((n for n in packed if n.tree == tree), key=lambda n: n.start)
         ends = [n.start + len(n.tokens) // 4 for n in own]

@@ -20,13 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .pieces import PieceValues, runs
 from .texts import slices
 
 BLOCK = 1024
 SEGMENT_TOKENS = 1 << 18
 FITTING = 95
 HEADER = struct.Struct("<IBHH")
-KEPT_WORDS = 1_000_000
+#: Marks the piece that starts a text
+HEAD = "\0"
 #: How byte-level vocabularies write a blank
 BLANK_SYMBOL = "Ġ"
 JOINED_WORDS = 2000
@@ -89,7 +91,7 @@ class WordEncoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.after_blank_ids: dict[str, bytes] = {}
+        self.pieces = PieceValues(self._learn)
         vocabulary = self.library.get_vocab()
         self.after_blank = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_blank[[i for t, i in vocabulary.items() if t.startswith(BLANK_SYMBOL)]] = True
@@ -97,27 +99,31 @@ class WordEncoder:
     def _ask(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Keep the ids of words that follow a blank. Only a word's first id then has a blank, which tells
-        joined words apart."""
-        if words:
-            ids = np.concatenate(self._ask([" " + " ".join(words[k:k + JOINED_WORDS]) for k in range(0, len(words), JOINED_WORDS)]))
-            starts, data = (np.flatnonzero(self.after_blank[ids]) * 4).tolist(), ids.tobytes()
-            self.after_blank_ids.update(zip(words, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
+    def _learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each piece, and all ids. A piece that starts a text is marked and asked for alone. The
+        others follow a blank, which only a piece's first id has, and so can be told apart when joined."""
+        heads = [k for k, p in enumerate(pieces) if p[:1] in ("", HEAD)]
+        words = [k for k, p in enumerate(pieces) if p[:1] not in ("", HEAD)]
+        parts = self._ask([pieces[k][1:] for k in heads])
+        joined = self._ask([" " + " ".join(pieces[k] for k in words[n:n + JOINED_WORDS]) for n in range(0, len(words), JOINED_WORDS)])
+        ids = np.concatenate([np.empty(0, "<u4"), *joined])
+        starts = np.flatnonzero(self.after_blank[ids])
+        counts = np.concatenate([np.array([len(p) for p in parts], np.int64), np.diff(starts, append=len(ids))])
+        order = np.argsort(np.array(heads + words, np.int64))
+        values = np.concatenate([np.empty(0, "<u4"), *parts, ids])
+        return counts[order], runs(values, (np.cumsum(counts) - counts)[order], counts[order])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        known = self.after_blank_ids
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        known[""] = b""
-        heads, rests = [], []
-        for text in texts:
-            words = [text] if "<|" in text or text[-1:] == " " or BLANK_RUN.search(text) else text.split(" ")
-            heads.append(words[0])
-            words[0] = ""
-            rests.append(words)
-        self._learn(list(set().union(*rests).difference(known)))
-        return [head.tobytes() + b"".join(map(known.__getitem__, words)) for head, words in zip(self._ask(heads), rests)]
+        odd = [k for k, t in enumerate(texts) if "<|" in t or HEAD in t or t[-1:] == " " or BLANK_RUN.search(t)]
+        marked = [HEAD + t for t in texts]
+        for k in odd:
+            marked[k] = HEAD
+        ids, ends = self.pieces.of(marked)
+        data, ends = ids.tobytes(), (ends * 4).tolist()
+        out = list(map(data.__getitem__, map(slice, [0, *ends], ends)))
+        for k, found in zip(odd, self._ask([texts[k] for k in odd])):
+            out[k] = found.tobytes()
+        return out
 
 
 @lru_cache(maxsize=1)

@@ -30,16 +30,16 @@ STEPS = [(name, cuts[-k]) for k in range(1, 6) for name, (_, cuts) in RULES.item
 FALSE_REJECTION = 0.02
 ERROR_LEVEL = 0.05
 
-# Positions are packed under the upper bits of the window hashes, so one sort of plain numbers
-# brings equal windows together; the whole hashes are then compared.
-PLACE = 0xFFFFFF
+# Equal windows are brought together by a sort of their places. In all but very long texts a place fits under
+# the upper bits of its window's hash, so plain numbers are sorted; the whole hashes are then compared.
+PLACE = 0xFFFF
 _REPEATS = f"""
 transform(array(transform(slice(w, 1, size(w) - 2), (x, i) -> xxhash64(x, w[i + 1], w[i + 2]))), k ->
- transform(array(sort_array(transform(k, (x, i) -> (x & ~{PLACE}L) | i))), s ->
-  transform(array(sort_array(transform(filter(s, (p, j) ->
-     (j > 0 and k[cast(p & {PLACE}L as int)] = k[cast(s[greatest(j - 1, 0)] & {PLACE}L as int)]) or
-     (j < size(s) - 1 and k[cast(p & {PLACE}L as int)] = k[cast(s[least(j + 1, size(s) - 1)] & {PLACE}L as int)])),
-     p -> p & {PLACE}L))), r ->
+ transform(array(if(size(k) <= {PLACE},
+     transform(sort_array(transform(k, (x, i) -> (x & ~{PLACE}L) | i)), p -> cast(p & {PLACE}L as int)),
+     transform(sort_array(transform(k, (x, i) -> named_struct('x', x, 'i', i))), p -> p.i))), s ->
+  transform(array(sort_array(filter(s, (p, j) ->
+     (j > 0 and k[p] = k[s[greatest(j - 1, 0)]]) or (j < size(s) - 1 and k[p] = k[s[least(j + 1, size(s) - 1)]])))), r ->
    aggregate(r, named_struct('n', 0L, 'upto', 0L), (acc, p) ->
      named_struct('n', acc.n + p + 3L - greatest(p, acc.upto), 'upto', p + 3L), acc -> acc.n))[0])[0])[0]"""
 
@@ -53,7 +53,7 @@ def measures(text_col: str = "text") -> dict[str, Column]:
     """Counts over a whole text; words are runs without ASCII white space, and a null text has none."""
     text = f"coalesce(`{text_col}`, '')"
     blank = r"[\\x20\\x09-\\x0D]+"
-    bare = f"regexp_replace({text}, '^{blank}|{blank}$', '')"
+    bare = f"regexp_replace({text}, '^{blank}|{blank}\\\\z', '')"
     words = f"split({bare}, '{blank}')"
     lines = rf"filter(split({text}, '\\n'), l -> l rlike '[^\\x20\\x09-\\x0D]')"
     counts = _let(words, "w", "named_struct("

@@ -141,7 +141,10 @@ def identify(documents: DataFrame, model: LanguageModel | None, id_col: str = "d
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, whose language the model does not reject."""
+    """The documents, with all their columns, whose language the model does not reject. Without a model, for want of
+    labels to learn from, nothing speaks against any document and all are kept."""
+    if model is None:
+        return documents
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
@@ -150,7 +153,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel | None, text_col:
             texts = batch.column(text_col)
             kept = []
             for _, some in slices([pa.RecordBatch.from_arrays([texts, texts], ["id", "text"])]):
-                sure = model.confidence(some).max(axis=1) >= model.threshold if model else np.zeros(len(some), bool)
+                sure = model.confidence(some).max(axis=1) >= model.threshold
                 kept += [bool(s) and any(map(str.isalpha, t)) for s, t in zip(sure, some)]
             yield batch.filter(pa.array(kept, pa.bool_()))
 

@@ -142,19 +142,17 @@ def days_of_cover(status: DataFrame) -> DataFrame:
     )
 
 
-def demand_quantiles_approx(daily: DataFrame, stats: DataFrame, accuracy: int = 10000) -> DataFrame:
+def demand_quantiles_approx(daily: DataFrame, policy: Policy, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th percentile of daily demand per analysed product.
 
-    percentile_approx keeps a mergeable sketch per group, so a product with a
-    long history is summarised without sorting its days in one task.
+    percentile_approx keeps a mergeable sketch per group, so a product with a long history is summarised without
+    sorting its days in one task. It skips days of unknown demand, which count as days of history all the same.
     """
-    d = F.col("daily_demand")
-    q = F.percentile_approx(d, [0.5, 0.95], accuracy)
+    q = F.percentile_approx("daily_demand", [0.5, 0.95], accuracy)
     return (
-        daily.filter(d.isNotNull())
-        .join(stats.select("product_id"), "product_id", "left_semi")
-        .groupBy("product_id")
+        daily.groupBy("product_id")
         .agg(q.alias("_q"), F.count(F.lit(1)).alias("days_of_history"))
+        .filter(F.col("days_of_history") >= F.lit(policy.min_history_days))
         .select(
             "product_id",
             F.col("_q")[0].cast("long").alias("p50_daily_demand"),

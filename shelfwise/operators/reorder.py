@@ -45,24 +45,26 @@ def supplier_terms(candidates: DataFrame, products: DataFrame, suppliers: DataFr
     )
 
 
+def _shortage() -> F.Column:
+    return max_or_null(F.col("reorder_point") - F.col("total_available"), F.lit(0.0))
+
+
+def _raw_quantity() -> F.Column:
+    """Shortage, demand over the product's own lead time and standard safety stock, as a whole number."""
+    return half_even(
+        _shortage() + F.col("avg_daily_demand") * F.col("lead_time_days") + F.col("safety_stock_standard")
+    )
+
+
 def order_quantity(terms: DataFrame) -> DataFrame:
     """Shortage below the reorder point, demand over the product's own lead time,
     and the raw order quantity."""
-    shortage = max_or_null(F.col("reorder_point") - F.col("total_available"), F.lit(0.0))
-    lead_demand = F.col("avg_daily_demand") * F.col("lead_time_days")
-    return (
-        terms.select(
-            "product_id", "stock_status", "total_available", "reorder_point",
-            "safety_stock_standard", "avg_daily_demand", "lead_time_days",
-            shortage.alias("shortage_quantity"), lead_demand.alias("lead_time_demand"),
-        )
-        .withColumn(
-            "recommended_order_qty",
-            half_even(
-                F.col("shortage_quantity") + F.col("lead_time_demand")
-                + F.col("safety_stock_standard")
-            ),
-        )
+    return terms.select(
+        "product_id", "stock_status", "total_available", "reorder_point",
+        "safety_stock_standard", "avg_daily_demand", "lead_time_days",
+        _shortage().alias("shortage_quantity"),
+        (F.col("avg_daily_demand") * F.col("lead_time_days")).alias("lead_time_demand"),
+        _raw_quantity().alias("recommended_order_qty"),
     )
 
 
@@ -77,25 +79,19 @@ def _pack_round(qty: F.Column, pack: F.Column) -> F.Column:
     return F.when(pack > 0, packs.cast("double")).otherwise(qty)
 
 
-def moq_floor(quantities: DataFrame, terms: DataFrame) -> DataFrame:
+def moq_floor(terms: DataFrame) -> DataFrame:
     """Order quantity raised to the minimum order quantity (null MOQ reads as 1)."""
-    return quantities.select("product_id", F.col("recommended_order_qty").alias("raw_order_qty")).join(
-        terms.select("product_id", "moq"), "product_id"
-    ).select(
-        "product_id", "raw_order_qty", "moq",
-        _moq_floor(F.col("raw_order_qty"), F.col("moq")).alias("recommended_order_qty"),
+    return terms.select("product_id", _raw_quantity().alias("raw_order_qty"), "moq").withColumn(
+        "recommended_order_qty", _moq_floor(F.col("raw_order_qty"), F.col("moq"))
     )
 
 
-def pack_size_rounding(floored: DataFrame, terms: DataFrame) -> DataFrame:
+def pack_size_rounding(terms: DataFrame) -> DataFrame:
     """Quantity rounded up to whole packs (null or zero pack leaves it), and its value."""
-    return floored.select("product_id", "recommended_order_qty").join(
-        terms.select("product_id", "pack_size", "unit_cost"), "product_id"
-    ).select(
+    floored = _moq_floor(_raw_quantity(), F.col("moq"))
+    return terms.select(
         "product_id", "pack_size", "unit_cost",
-        _pack_round(F.col("recommended_order_qty"), F.col("pack_size")).alias(
-            "recommended_order_qty"
-        ),
+        _pack_round(floored, F.col("pack_size")).alias("recommended_order_qty"),
     ).withColumn("order_value", F.col("recommended_order_qty") * F.col("unit_cost"))
 
 
@@ -130,37 +126,28 @@ def expected_delivery(terms: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def reorder_recommendations(terms: DataFrame, policy: Policy) -> DataFrame:
-    """The sized, priced and prioritised reorder list, one row per candidate.
+def reorder_recommendations(terms: DataFrame, policy: Policy, *kept: str) -> DataFrame:
+    """The sized, priced and prioritised reorder list, one row per candidate, with the ``kept`` columns of the terms.
 
-    Built in one projection over supplier_terms, so the whole list costs one
-    join with the catalogue. Unsorted; ``sorted_recommendations`` orders it.
+    Built in one projection over the terms. Unsorted; ``sorted_recommendations`` orders it.
     """
-    shortage = max_or_null(F.col("reorder_point") - F.col("total_available"), F.lit(0.0))
-    raw = half_even(
-        shortage + F.col("avg_daily_demand") * F.col("lead_time_days")
-        + F.col("safety_stock_standard")
-    )
-    qty = _pack_round(_moq_floor(raw, F.col("moq")), F.col("pack_size"))
+    qty = _pack_round(_moq_floor(_raw_quantity(), F.col("moq")), F.col("pack_size"))
     number, label = _priority(F.col("stock_status"))
     return terms.select(
         "product_id",
         F.col("total_available").cast("double").alias("current_stock"),
         "reorder_point",
         F.col("safety_stock_standard").alias("safety_stock"),
-        shortage.alias("shortage_qty"),
+        _shortage().alias("shortage_qty"),
         qty.alias("_qty"),
         "unit_cost", "supplier_id", "supplier_name",
         number.alias("priority"), label.alias("priority_label"), "lead_time_days",
         _delivery(F.col("lead_time_days"), policy).alias("expected_delivery_date"),
-        "avg_daily_demand", "moq",
-    ).select(
-        "product_id", "current_stock", "reorder_point", "safety_stock", "shortage_qty",
-        F.col("_qty").cast("long").alias("recommended_order_qty"), "unit_cost",
-        (F.col("_qty") * F.col("unit_cost")).alias("total_order_value"),
-        "supplier_id", "supplier_name", "priority", "priority_label", "lead_time_days",
-        "expected_delivery_date", "avg_daily_demand", "moq",
-    )
+        "avg_daily_demand", "moq", *kept,
+    ).withColumns({
+        "recommended_order_qty": F.col("_qty").cast("long"),
+        "total_order_value": F.col("_qty") * F.col("unit_cost"),
+    }).select(*RECOMMENDATION_COLUMNS, *kept)
 
 
 def list_order(value_col: str = "total_order_value") -> list[F.Column]:

@@ -106,27 +106,8 @@ def transfer_economics(excess: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def allocation_state(excess: DataFrame, policy: Policy) -> DataFrame:
-    """Per product with any donor: the remainder after the fold and the accepted moves.
-
-    Donors whose excess is below min_transfer_qty can never be accepted, so they
-    are left out of the array, but the product keeps its row (and its whole
-    shortage) because having a donor at all decides how its order is rebuilt.
-    """
-    useful = F.col("excess_qty") >= F.lit(policy.min_transfer_qty)
-    donor = F.struct(
-        F.col("donor_rank").alias("rank"),
-        F.col("location_id").alias("location_id"),
-        F.col("location_name").alias("location_name"),
-        F.col("excess_qty").alias("excess"),
-    )
-    grouped = excess.groupBy("product_id").agg(
-        F.max("shortage_qty").alias("shortage_qty"),
-        F.max("unit_cost").alias("unit_cost"),
-        F.max("priority_label").alias("priority_label"),
-        F.sort_array(F.collect_list(F.when(useful, donor))).alias("donors"),
-    )
-
+def _fold(policy: Policy, donors: str = "donors") -> Column:
+    """The shortage left after the ranked donors of a row, and the moves taken from them, one donor at a time."""
     move_type = "struct<location_id:string,location_name:string,amount:double>"
     start = F.struct(
         F.col("shortage_qty").alias("remainder"),
@@ -152,13 +133,63 @@ def allocation_state(excess: DataFrame, policy: Policy) -> DataFrame:
             ),
         ).otherwise(acc)
 
-    folded = F.aggregate(F.col("donors"), start, step)
+    return F.aggregate(F.col(donors), start, step)
+
+
+def allocation_state(excess: DataFrame, policy: Policy) -> DataFrame:
+    """Per product with any donor: the remainder after the fold and the accepted moves.
+
+    Donors whose excess is below min_transfer_qty can never be accepted, so they
+    are left out of the array, but the product keeps its row (and its whole
+    shortage) because having a donor at all decides how its order is rebuilt.
+    """
+    useful = F.col("excess_qty") >= F.lit(policy.min_transfer_qty)
+    donor = F.struct(
+        F.col("donor_rank").alias("rank"),
+        F.col("location_id").alias("location_id"),
+        F.col("location_name").alias("location_name"),
+        F.col("excess_qty").alias("excess"),
+    )
+    grouped = excess.groupBy("product_id").agg(
+        F.max("shortage_qty").alias("shortage_qty"),
+        F.max("unit_cost").alias("unit_cost"),
+        F.max("priority_label").alias("priority_label"),
+        F.sort_array(F.collect_list(F.when(useful, donor))).alias("donors"),
+    )
+
+    folded = _fold(policy)
     return grouped.select(
         "product_id", "shortage_qty", "unit_cost", "priority_label",
         folded["remainder"].alias("remainder"), folded["moves"].alias("moves"),
     )
 
 
+def allocated_lines(lines: DataFrame, policy: Policy) -> DataFrame:
+    """Reorder lines that carry their product's ``donors``, with the remainder and the accepted moves of the fold.
+
+    The same rule as ``allocation_state`` on each line's own array, so nothing is shuffled. Both are null
+    where no location can donate or the line has no quantity.
+    """
+    target = F.lit(policy.target_days_of_supply) * F.col("avg_daily_demand")
+
+    def offer(donor: Column) -> Column:
+        excess = max_or_null(donor["transferrable_qty"] - target, F.lit(0.0))
+        return F.struct((-excess).alias("rank"), donor["location_id"].alias("location_id"),
+                        donor["location_name"].alias("location_name"), excess.alias("excess"))
+
+    useful = F.filter(F.transform("donors", offer), lambda d: d["excess"] >= F.lit(policy.min_transfer_qty))
+    sourced = F.col("recommended_order_qty").isNotNull() & (F.size("donors") > 0)
+    folded = lines.withColumn("_offers", F.sort_array(useful)).withColumn("_fold", F.when(sourced, _fold(policy, "_offers")))
+    return folded.withColumns({"remainder": F.col("_fold.remainder"), "moves": F.col("_fold.moves")}).drop("_offers", "_fold")
+
+
+def line_donors(lines: DataFrame) -> DataFrame:
+    """Each sized reorder line paired with every location in its ``donors``."""
+    return sized_lines(lines).select(
+        "product_id", F.inline("donors"), "shortage_qty", "avg_daily_demand", "unit_cost", "priority_label"
+    )
+
+
 def transfer_allocation(state: DataFrame, policy: Policy) -> DataFrame:
     """One row per accepted move, shipped to the destination location."""
     moved = state.select(
@@ -287,10 +318,10 @@ def supplier_order_totals(final: DataFrame) -> DataFrame:
     )
 
 
-def donor_location_flows(transfers_df: DataFrame, transferable: DataFrame) -> DataFrame:
+def donor_location_flows(transfers_df: DataFrame, locations: DataFrame) -> DataFrame:
     """Per donor location: moves shipped, distinct products, units, transfer cost
     and savings, with the location's type and region."""
-    places = transferable.select("location_id", "location_type", "region").distinct()
+    places = locations.select("location_id", "location_type", "region")
     flows = transfers_df.groupBy(
         F.col("from_location_id").alias("location_id"), "from_location_name"
     ).agg(

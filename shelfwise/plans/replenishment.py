@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators import approvals, demand, inventory, notifications, purchasing, reorder, transfers
+from ..operators import approvals, demand, inventory, notifications, positions, purchasing, reorder, transfers
 from ..policy import Policy
 from ..sources.store import checkpoint_dir
 from ..sources.tables import InputTables
@@ -32,9 +32,11 @@ from ..sources.tables import InputTables
 class ReplenishmentPlan:
     """Lazy stages of one run.
 
-    With ``cut_lineage`` the reorder list and the allocation fold, both one row
-    per product, are written with ``DataFrame.checkpoint`` to the session's
-    checkpoint folder when first used. Everything after them (transfers,
+    The reorder list, the donors and the allocation all come from ``allocated``, one
+    row per short product, for which each input table is read once.
+
+    With ``cut_lineage`` that table is written with ``DataFrame.checkpoint`` to the
+    session's checkpoint folder when first used. Everything after it (transfers,
     orders, the submission and its lines) then plans and runs against those
     small files instead of re-planning the whole sales and stock graph, and a
     lost executor only recomputes from the checkpoint.
@@ -47,18 +49,21 @@ class ReplenishmentPlan:
         cut_lineage: bool = False,
         daily_demand: DataFrame | None = None,
         open_orders: DataFrame | None = None,
+        **given: DataFrame,
     ):
         """``daily_demand`` may be a maintained table (product_id,
         transaction_date, daily_demand) such as the one the daily-demand stream
         keeps; the plan then reads it instead of aggregating raw sales, which
         is what keeps a frequent refresh cheap on a long sales history.
-        ``open_orders`` (product_id, open_quantity) counts as stock on its way."""
+        ``open_orders`` (product_id, open_quantity) counts as stock on its way.
+        Any other stage may be ``given`` by its name instead of being computed."""
         self.tables = tables
         self.policy = policy or Policy()
         self.cut_lineage = cut_lineage
         self._daily_demand = daily_demand
         self._open_orders = open_orders
         self._persisted: list[DataFrame] = []
+        self.__dict__.update(given)
 
     def _cut(self, df: DataFrame) -> DataFrame:
         if not self.cut_lineage:
@@ -158,7 +163,7 @@ class ReplenishmentPlan:
 
     @cached_property
     def demand_quantiles(self) -> DataFrame:
-        return demand.demand_quantiles_approx(self.daily_demand, self.demand_statistics)
+        return demand.demand_quantiles_approx(self.daily_demand, self.policy)
 
     @cached_property
     def active_products(self) -> DataFrame:
@@ -181,11 +186,11 @@ class ReplenishmentPlan:
 
     @cached_property
     def moq_floor(self) -> DataFrame:
-        return reorder.moq_floor(self.order_quantity, self.supplier_terms)
+        return reorder.moq_floor(self.supplier_terms)
 
     @cached_property
     def pack_size_rounding(self) -> DataFrame:
-        return reorder.pack_size_rounding(self.moq_floor, self.supplier_terms)
+        return reorder.pack_size_rounding(self.supplier_terms)
 
     @cached_property
     def reorder_priority(self) -> DataFrame:
@@ -195,9 +200,20 @@ class ReplenishmentPlan:
     def expected_delivery(self) -> DataFrame:
         return reorder.expected_delivery(self.supplier_terms, self.policy)
 
+    @cached_property
+    def allocated(self) -> DataFrame:
+        """The reorder list with each line's donors and what the allocation took from them."""
+        stock = positions.stock_positions(self.tables.inventory_current, self.tables.locations, self.policy)
+        found = positions.network_positions(self.reorder_point, stock, self.tables.products, self.tables.suppliers)
+        if self._open_orders is not None:
+            found = purchasing.count_open_orders(found, self._open_orders)
+        short = reorder.reorder_candidates(demand.stock_status(found))
+        lines = reorder.reorder_recommendations(short, self.policy, "donors")
+        return self._cut(transfers.allocated_lines(lines, self.policy))
+
     @cached_property
     def recommendations(self) -> DataFrame:
-        return self._cut(reorder.reorder_recommendations(self.supplier_terms, self.policy))
+        return self.allocated.select(*reorder.RECOMMENDATION_COLUMNS)
 
     @cached_property
     def reorder_summary(self) -> DataFrame:
@@ -210,7 +226,7 @@ class ReplenishmentPlan:
 
     @cached_property
     def donors(self) -> DataFrame:
-        return transfers.transfer_donors(self.recommendations, self.transferable)
+        return transfers.line_donors(self.allocated)
 
     @cached_property
     def donor_excess(self) -> DataFrame:
@@ -222,7 +238,9 @@ class ReplenishmentPlan:
 
     @cached_property
     def allocation_state(self) -> DataFrame:
-        return self._cut(transfers.allocation_state(self.donor_excess, self.policy))
+        return self.allocated.filter(F.col("moves").isNotNull()).select(
+            "product_id", "shortage_qty", "unit_cost", "priority_label", "remainder", "moves"
+        )
 
     @cached_property
     def transfers(self) -> DataFrame:
@@ -247,7 +265,7 @@ class ReplenishmentPlan:
 
     @cached_property
     def donor_location_flows(self) -> DataFrame:
-        return transfers.donor_location_flows(self.transfers, self.transferable)
+        return transfers.donor_location_flows(self.transfers, self.tables.locations)
 
     @cached_property
     def supplier_order_totals(self) -> DataFrame:
@@ -297,12 +315,10 @@ class ReplenishmentPlan:
 
     # materialisation ---------------------------------------------------------------
     def persist_shared(self) -> "ReplenishmentPlan":
-        """Keep the stages every output of a run reads: the stock status, the
-        reorder list, the fold and the submission header. All are bounded by
-        the number of products, not by sales or stock rows."""
-        names = ["header"] if self.cut_lineage else [
-            "stock_status", "recommendations", "allocation_state", "header"
-        ]
+        """Keep the stages every output of a run reads: the allocated reorder list and the
+        submission header. Both are bounded by the number of products, not by
+        sales or stock rows."""
+        names = ["header"] if self.cut_lineage else ["allocated", "header"]
         for name in names:
             df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
             self.__dict__[name] = df

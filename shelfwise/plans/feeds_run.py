@@ -18,6 +18,19 @@ from ..sources.tables import InputTables, read_table, table_path
 from .run import ALERT_TABLE, OUTBOX_TABLE, QUEUE_TABLE, RunTargets, alert_id, run_replenishment
 
 
+def publish_outputs(
+    spark: SparkSession, targets: RunTargets, database: str, submission: str | None = None, alert: str | None = None
+) -> None:
+    """Show stored lines, alerts and notifications as tables of ``database``: one submission's, or all."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name, folder, schema, key in (
+        (QUEUE_TABLE, targets.approval_queue, schemas.APPROVAL_QUEUE, submission),
+        (ALERT_TABLE, targets.dashboard_alerts, schemas.DASHBOARD_ALERTS, alert),
+        (OUTBOX_TABLE, targets.notification_outbox, schemas.NOTIFICATION_OUTBOX, submission),
+    ):
+        sinks.publish(spark, f"{database}.{name}", folder, schema, key)
+
+
 def run_from_feeds(
     spark: SparkSession, root: str, base: str, database: str, policy: Policy | None = None
 ) -> DataFrame:
@@ -33,13 +46,7 @@ def run_from_feeds(
     tables = replace(given, sales_transactions=sales, inventory_current=stock.select(*STOCK_COLUMNS))
     targets = RunTargets.under(f"{base}/outputs")
     sid = run_replenishment(spark, tables, targets, policy).submission_id
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, folder, schema, key in (
-        (QUEUE_TABLE, targets.approval_queue, schemas.APPROVAL_QUEUE, sid),
-        (ALERT_TABLE, targets.dashboard_alerts, schemas.DASHBOARD_ALERTS, alert_id(policy)),
-        (OUTBOX_TABLE, targets.notification_outbox, schemas.NOTIFICATION_OUTBOX, sid),
-    ):
-        sinks.publish(spark, f"{database}.{name}", folder, schema, key)
+    publish_outputs(spark, targets, database, sid, alert_id(policy))
     if not spark.catalog.tableExists(f"{database}.{QUEUE_TABLE}"):
         return spark.createDataFrame([], schemas.APPROVAL_QUEUE)
     lines = spark.table(f"{database}.{QUEUE_TABLE}").where(f"run_key = '{sid}'")

@@ -320,11 +320,14 @@ class ReplenishmentPlan:
         sales or stock rows."""
         names = ["header"] if self.cut_lineage else ["allocated", "header"]
         for name in names:
-            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
-            self.__dict__[name] = df
-            self._persisted.append(df)
+            self.__dict__[name] = self.keep(getattr(self, name))
         return self
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist a small result until ``release``."""
+        self._persisted.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
     def release(self) -> None:
         for df in self._persisted:
             df.unpersist()

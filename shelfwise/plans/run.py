@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import notifications
 from ..policy import Policy
 from ..sources import sinks
 from ..sources.tables import InputTables
@@ -58,7 +59,15 @@ def run_replenishment(
     daily_demand: DataFrame | None = None,
     open_orders: DataFrame | None = None,
 ) -> RunResult:
-    """Plan, then store lines, outbox and alert of the run's submission.
+    """Plan, then store lines, outbox and alert of the run's submission."""
+    plan = ReplenishmentPlan(
+        tables, policy, cut_lineage=True, daily_demand=daily_demand, open_orders=open_orders
+    )
+    return store_outputs(spark, plan, targets)
+
+
+def store_outputs(spark: SparkSession, plan: ReplenishmentPlan, targets: RunTargets) -> RunResult:
+    """Store lines, outbox and alert of a plan's submission.
 
     With nothing short there are no lines and no alert, but the outbox still tells
     the inventory team so. Planning a submission again supersedes all that was stored for it.
@@ -67,9 +76,6 @@ def run_replenishment(
     header and summary (bounded: one row per submission), so no extra job
     scans a result just to learn that it is empty.
     """
-    plan = ReplenishmentPlan(
-        tables, policy, cut_lineage=True, daily_demand=daily_demand, open_orders=open_orders
-    )
     plan.persist_shared()
     sid = plan.policy.submission_id
     try:
@@ -82,14 +88,14 @@ def run_replenishment(
                 plan.approved_lines, targets.approval_queue, sid, known_nonempty=True
             )
         stored = sinks.read_approval_lines(spark, targets.approval_queue, [sid])
-        critical = plan.submission_summary(stored).first()["critical_count"]
-        wrote_outbox = sinks.write_outbox(
-            plan.outbox(stored), targets.notification_outbox, sid, known_nonempty=True
-        )
+        summary = plan.keep(plan.submission_summary(stored))
+        critical = summary.first()["critical_count"]
+        outbox = notifications.notification_outbox(notifications.recipient_rows(summary, plan.policy))
+        wrote_outbox = sinks.write_outbox(outbox, targets.notification_outbox, sid, known_nonempty=True)
         due = critical > 0 or sinks.holds(spark, targets.dashboard_alerts, alert_id(plan.policy))
         wrote_alert = due and sinks.write_dashboard_alert(
-            plan.dashboard_alert(stored), targets.dashboard_alerts, alert_id(plan.policy),
-            known_nonempty=True,
+            notifications.dashboard_alert(summary, plan.policy), targets.dashboard_alerts,
+            alert_id(plan.policy), known_nonempty=True,
         )
         return RunResult(sid, stored, wrote_lines, wrote_alert, wrote_outbox)
     finally:

@@ -82,21 +82,26 @@ def read_outbox(
     return store.read_keyed(spark, table, schemas.NOTIFICATION_OUTBOX, submission_ids)
 
 
-def publish(spark: SparkSession, name: str, table: str, schema: T.StructType, key: str) -> None:
-    """Show the newest rows stored under ``key`` in the catalog table ``name``.
+def publish(spark: SparkSession, name: str, table: str, schema: T.StructType, key: str | None = None) -> None:
+    """Show stored rows in the catalog table ``name``: those of ``key``, or of every key.
 
     The table has a partition per key (column ``run_key``), which points to the key's
     newest commit. A plain SELECT therefore sees every row once, publishing a key again
-    replaces its rows only, and no file is moved or deleted.
+    replaces its rows only, and no file is moved or deleted. Where the catalog does not know the
+    table yet, as in a new session without a shared catalog, all stored keys are shown, not just this one.
     """
-    path = store.latest_commit(spark, store.key_folder(table, key))
-    if path is None:
+    known = spark.catalog.tableExists(name)
+    keys = [key] if known and key else store.list_dirs(spark, table)
+    newest = {k: path for k in keys if (path := store.latest_commit(spark, store.key_folder(table, k)))}
+    if not newest:
         return
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}, run_key string) USING parquet "
         f"PARTITIONED BY (run_key) LOCATION '{table}-published'"
     )
-    partition = f"PARTITION (run_key = '{key}')"
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{path}'")
+    places = {f"PARTITION (run_key = '{k}')": path for k, path in newest.items()}
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"{p} LOCATION '{path}'" for p, path in places.items()))
+    if known:
+        for partition, path in places.items():
+            spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION '{path}'")

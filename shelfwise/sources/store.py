@@ -103,6 +103,16 @@ def _commits(spark: SparkSession, folder: str) -> list[int]:
     return sorted(found)
 
 
+def finished_commits(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the commits below ``folder`` that Spark finished."""
+    return [n for n in _commits(spark, folder) if exists(spark, f"{folder}/commit-{n:012d}/_SUCCESS")]
+
+
+def next_commit(spark: SparkSession, folder: str) -> int:
+    """The number that the next commit of ``folder`` gets."""
+    return max([0, *_commits(spark, folder)]) + 1
+
+
 def latest_commit(spark: SparkSession, folder: str) -> str | None:
     """Newest finished commit folder under ``folder``, or None."""
     for n in reversed(_commits(spark, folder)):
@@ -115,8 +125,7 @@ def latest_commit(spark: SparkSession, folder: str) -> str | None:
 def commit(df: DataFrame, folder: str) -> str:
     """Write ``df`` as the next commit of ``folder`` and return its path."""
     spark = df.sparkSession
-    taken = _commits(spark, folder)
-    path = f"{folder}/commit-{(taken[-1] + 1 if taken else 1):012d}"
+    path = f"{folder}/commit-{next_commit(spark, folder):012d}"
     df.write.mode("errorifexists").parquet(path)
     return path
 

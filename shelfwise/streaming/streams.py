@@ -3,14 +3,15 @@
 * ``inventory_state_stream``: newest stock row per product and location from
   the change stream. A streaming ``max`` aggregate with no watermark keeps one
   state row per key forever (donors include stale stock, so no key may
-  expire); update mode hands each batch only the keys it changed, and the
-  batch is merged into the stored table with the same ``max`` rule.
+  expire); update mode hands each batch only the keys it changed, which are
+  appended to a change log and resolved on read with the same ``max`` rule.
 * ``daily_demand_stream``: per-product daily demand. Late rows are added to
   their own day's running sum, never dropped.
-* ``replenishment_refresh_stream``: on each batch of stock changes, merge
-  them into the stored stock table and rerun the whole replenishment plan.
+* ``replenishment_refresh_stream``: on each batch of stock changes, log them
+  and plan the products they touch again.
 
-Every batch writer is idempotent (max-merges, keyed commits), so a batch that
+No batch rewrites a stored table; ``compact`` bounds the logs from time to time.
+Every batch writer is idempotent (resolved logs, keyed commits), so a batch that
 Spark replays after a failure leaves the same tables; progress and state live
 under the checkpoint location, so a restart resumes at the next unprocessed
 file. Batches run one at a time and only when new input arrived.
@@ -28,17 +29,29 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import utc_date
-from ..operators.changes import STOCK_COLUMNS, latest_stock_state
+from ..operators.changes import KEY, latest_stock_state
 from ..operators.demand import counted_sales
-from ..plans.run import RunTargets, run_replenishment
+from ..plans.run import RunTargets, store_outputs
+from ..plans.running import RunningPlan
 from ..policy import Policy
-from ..sources import feeds, schemas, store
+from ..sources import schemas, store
+from ..sources.change_log import ChangeLog
 from ..sources.tables import InputTables, read_stream
 
 MOMENT = T.StructType([T.StructField("as_of_micros", T.LongType())])
 DEMAND_KEY = ["product_id", "transaction_date"]
 
 
+def stock_log(spark: SparkSession, folder: str) -> ChangeLog:
+    """Newest stock change per product and location."""
+    return ChangeLog(spark, folder, schemas.INVENTORY_UPDATES, tuple(KEY), ("last_updated", "update_id"))
+
+
+def demand_log(spark: SparkSession, folder: str) -> ChangeLog:
+    """Daily demand per product and day."""
+    return ChangeLog(spark, folder, schemas.DAILY_DEMAND, tuple(DEMAND_KEY))
+
+
 def _trigger(writer, trigger: dict | None, policy: Policy):
     if trigger is None:
         trigger = {"processingTime": policy.refresh_interval}
@@ -59,9 +72,7 @@ def inventory_state_stream(
     newest = latest_stock_state(stream)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
-        stored = store.read_latest(session, target, schemas.INVENTORY_UPDATES)
-        store.commit(latest_stock_state(stored.unionByName(changed)), target)
+        stock_log(changed.sparkSession, target).append(changed)
 
     writer = (
         newest.writeStream.outputMode("update")
@@ -73,7 +84,7 @@ def inventory_state_stream(
 
 
 def read_inventory_state(spark: SparkSession, target: str) -> DataFrame:
-    return store.read_latest(spark, target, schemas.INVENTORY_UPDATES)
+    return stock_log(spark, target).read()
 
 
 def daily_demand_stream(
@@ -95,11 +106,8 @@ def daily_demand_stream(
     )
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        # the changed rows carry each key's new running total: replace those keys
-        session = changed.sparkSession
-        stored = store.read_latest(session, target, schemas.DAILY_DEMAND)
-        kept = stored.join(changed.select(*DEMAND_KEY), DEMAND_KEY, "left_anti")
-        store.commit(kept.unionByName(changed.select(*schemas.DAILY_DEMAND.fieldNames())), target)
+        # the changed rows carry each key's new running total, so the latest write counts
+        demand_log(changed.sparkSession, target).append(changed)
 
     writer = (
         sums.writeStream.outputMode("update")
@@ -111,7 +119,7 @@ def daily_demand_stream(
 
 
 def read_daily_demand(spark: SparkSession, target: str) -> DataFrame:
-    return store.read_latest(spark, target, schemas.DAILY_DEMAND)
+    return demand_log(spark, target).read()
 
 
 def batch_moment(
@@ -139,8 +147,8 @@ def replenishment_refresh_stream(
     daily_demand_table: str | None = None,
     clock: Callable[[], datetime] | None = None,
 ) -> StreamingQuery:
-    """Each batch: merge the changes into the stored stock table (seeded from
-    ``tables.inventory_current``) and rerun the plan on the merged table.
+    """Each batch: log its stock changes and renew the plan of the products they touch, over
+    ``tables.inventory_current`` with all logged changes.
 
     With ``daily_demand_table`` (the table ``daily_demand_stream`` keeps) each
     batch reads the maintained daily demand instead of re-aggregating the raw
@@ -150,17 +158,18 @@ def replenishment_refresh_stream(
     policy = policy or Policy()
     changes = read_stream(spark, source, "inventory_updates", max_files_per_trigger)
 
+    running = None
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
+        nonlocal running
         session = batch.sparkSession
-        merged = feeds.merge_inventory_changes(
-            session, state_target, batch, initial=tables.inventory_current
-        )
-        demand = read_daily_demand(session, daily_demand_table) if daily_demand_table else None
+        stock = stock_log(session, state_target)
+        stock.append(latest_stock_state(batch))
+        if running is None:
+            demand = demand_log(session, daily_demand_table) if daily_demand_table else None
+            running = RunningPlan(tables, stock, f"{state_target}-plan", demand)
         now = batch_moment(session, f"{state_target}-moments", batch_id, clock) if clock else policy.as_of
-        run_replenishment(
-            session, tables.with_inventory(merged.select(*STOCK_COLUMNS)), targets,
-            replace(policy, as_of=now), demand,
-        )
+        store_outputs(session, running.renew(replace(policy, as_of=now)), targets)
 
     writer = (
         changes.writeStream.foreachBatch(refresh)

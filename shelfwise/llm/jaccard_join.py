@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .count_tree import LEAF, CountTree, leaf_pairs, overlap_needed
-from .texts import SPACED, WordRuns, per_text
+from .texts import HASHED_CHARS, SPACED, WordRuns, per_text
 
 GROUPS = 64
 SKETCH = 64
@@ -73,7 +73,7 @@ def shingle_profiles(documents: DataFrame, id_col: str, text_col: str, width: in
 
     kind = documents.schema[id_col].dataType.simpleString()
     return per_text(documents, id_col, text_col, f"`{id_col}` {kind}, n_shingles bigint, digest bigint, "
-                    "smallest array<bigint>, counts binary", make)
+                    "smallest array<bigint>, counts binary", make, HASHED_CHARS)
 
 
 def _points(column: pd.Series) -> np.ndarray:
@@ -98,11 +98,11 @@ def _routes(profiles: DataFrame) -> DataFrame:
     wide = wide.join(common, "route", "left").groupBy("id").agg(
         F.array_sort(F.collect_list(F.when(F.col("common").isNull(), F.col("at")))).alias("rare"),
         F.count("*").alias("n"))
-    # with over a quarter of common shingles, a document also keeps its plain routes
+    # with over a half of common shingles, a document also keeps its plain routes
     kept = profiles.join(wide, "id", "left").select("id", F.when(
         F.col("rare").isNull(), F.slice("smallest", 1, ROUTES)).otherwise(F.array_union(
             F.transform(F.slice("rare", 1, ROUTES), lambda k: F.col("smallest")[k]),
-            F.when(F.size("rare") * 4 < F.col("n") * 3, F.slice("smallest", 1, ROUTES)).otherwise(
+            F.when(F.size("rare") * 2 < F.col("n"), F.slice("smallest", 1, ROUTES)).otherwise(
                 F.array().cast("array<bigint>")))).alias("routes"))
     return kept
 
@@ -121,10 +121,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, id_col: str, text_col: str
     bits[wanted.toPandas()["slot"].to_numpy(np.int64)] = True
     bitmap = session.sparkContext.broadcast(np.packbits(bits))
 
-    @F.pandas_udf("boolean")
-    def picked(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy(np.int64)
-        return pd.Series((bitmap.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool))
+    def picked(slots: np.ndarray) -> np.ndarray:
+        return (bitmap.value[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
 
     def make():
         def handle(ids, texts):
@@ -133,7 +131,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, id_col: str, text_col: str
         return handle
 
     kind = documents.schema[id_col].dataType.simpleString()
-    sets = per_text(documents.where(picked(slot(id_col))), id_col, text_col, f"id {kind}, shingles array<bigint>", make)
+    sets = per_text(documents, id_col, text_col, f"id {kind}, shingles array<bigint>", make, HASHED_CHARS, (slot(id_col), picked))
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))

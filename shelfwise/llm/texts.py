@@ -12,10 +12,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_CHARS = 1 << 20
+#: Slices whose word runs are hashed, which takes about 50 times their size
+HASHED_CHARS = 1 << 18
 SPACE, LINE_END = 32, 10
 
 
@@ -47,20 +50,24 @@ def spaced_words(text: str | None) -> list[bytes]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_CHARS) -> Iterator[tuple[list, list[str]]]:
-    """Ids and texts (null: empty) of two-column batches, about `limit` characters at a time."""
+    """Ids and texts (null: empty) of two-column batches, about `limit` bytes of text at a time. Only one slice
+    exists as Python strings at once."""
     for batch in batches:
-        ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        first, size = 0, 0
-        for row, text in enumerate(texts):
-            size += len(text or "")
-            if size >= limit or row + 1 == len(texts):
-                yield ids[first:row + 1], [t or "" for t in texts[first:row + 1]]
-                first, size = row + 1, 0
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(ends):
+            before = ends[first - 1] if first else 0
+            last = min(len(ends), int(np.searchsorted(ends, before + limit)) + 1)
+            part = batch.slice(first, last - first)
+            yield part.column(0).to_pylist(), pc.fill_null(part.column(1), "").to_numpy(zero_copy_only=False).tolist()
+            first = last
 
 
 def per_text(df: DataFrame, id_col: str, text_col: str, schema: str,
-             make: Callable[[], Callable[[list, list[str]], dict[str, Sequence]]]) -> DataFrame:
-    """Rows that a function makes from slices of (ids, texts); `make` builds it once per task."""
+             make: Callable[[], Callable[[list, list[str]], dict[str, Sequence]]], limit: int = SLICE_CHARS,
+             chosen: tuple[Column, Callable[[np.ndarray], np.ndarray]] | None = None) -> DataFrame:
+    """Rows that a function makes from slices of (ids, texts); `make` builds it once per task. With `chosen`, a number
+    per row and a test of it, only rows that pass the test in the task are read."""
     from pyspark.sql.types import _parse_datatype_string
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -68,12 +75,16 @@ def per_text(df: DataFrame, id_col: str, text_col: str, schema: str,
 
     def run(batches):
         handle = make()
-        for ids, texts in slices(batches):
+        if passes:
+            batches = (b.filter(pa.array(passes(b.column(2).to_numpy()))) for b in batches)
+        for ids, texts in slices(batches, limit):
             columns = handle(ids, texts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], type=f.type) for f in out], schema=out)
 
-    return df.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
+    number, passes = chosen or (None, None)
+    columns = [F.col(id_col), F.col(text_col)] + ([number.alias("_number")] if chosen else [])
+    return df.select(*columns).mapInArrow(run, schema)
 
 
 _STEP = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -103,7 +114,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
         kept = np.full(n, base, np.uint64)
         kept[:1] = 1
         kept = np.cumprod(kept, dtype=np.uint64)
-        if n <= 4 * SLICE_CHARS:
+        if n <= 2 * SLICE_CHARS:
             _POWERS[int(base)] = kept
     return kept[:n]
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MOST_PIECES = 1_000_000
+MOST_PIECES = 2_000_000
 
 
 def runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

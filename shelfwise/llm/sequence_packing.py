@@ -23,6 +23,8 @@ from .texts import slices
 from .token_shards import word_encoder
 
 CAPACITY = 1024
+#: Text that is encoded at once; the more, the fewer lookups of common words
+SLICE_BYTES = 1 << 22
 #: Pieces that are packed together, in one task; more are dealt out evenly by a hash
 PACKED_TOGETHER = 100_000
 
@@ -157,7 +159,7 @@ def token_pieces(documents: DataFrame, definition: str, path: str, capacity: int
 
     def run(batches):
         encoder = word_encoder(shared.value)
-        for ids, texts in slices(batches):
+        for ids, texts in slices(batches, SLICE_BYTES):
             rows = []
             for doc, tokens in zip(ids, encoder.encode(texts)):
                 tokens += end

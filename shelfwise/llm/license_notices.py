@@ -44,7 +44,7 @@ class FuzzyPhrases:
         self.seeds = []
         for phrase, label, edits in phrases:
             text, size = phrase.encode(), len(phrase.encode())
-            pattern = regex.compile(rb"(?b)\b(?:" + regex.escape(text) + rb"){e<=%d}\b" % edits)
+            pattern = regex.compile(rb"(?b)(?<= )(?:" + regex.escape(text) + rb"){e<=%d}(?= )" % edits)
             cuts = [size * k // (edits + 1) for k in range(edits + 2)]
             self.seeds += [(text[a:b], a, size, edits, pattern, label) for a, b in zip(cuts, cuts[1:])]
 
@@ -56,7 +56,7 @@ class FuzzyPhrases:
             at = text.find(seed)
             while at >= 0:
                 start = max(0, at - offset - edits)
-                match = pattern.search(text, start, min(len(text), at - offset + size + edits))
+                match = pattern.search(text, start, min(len(text), at - offset + size + edits + 1))
                 if match:
                     found.setdefault(pattern, set()).add((sum(match.fuzzy_counts), *match.span(), label))
                 at = text.find(seed, at + 1)

@@ -9,6 +9,8 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from shelfwise.llm import chat_tree, count_tree, decontamination, jaccard_join, language_id, license_notices
 from shelfwise.llm import main_text, pair_index_bpe, quality_rules, revisits, token_shards
 from shelfwise.llm.components import connected_components
@@ -155,6 +157,13 @@ def test_licence_notices_next_to_each_other_are_all_found():
     assert [m[:2] for m in find(reserved * 40 + b" ")] == [(20 * k + 1, 20 * k + 20) for k in range(40)]
 
 
+def test_licence_notices_end_where_words_end():
+    find = license_notices.FuzzyPhrases(license_notices.NOTICES).find
+    for text in ("all rights reservedness", "released under the mit licensexyz", "éall rights reserved", "xxall rights reserved"):
+        assert find(f" {text} ".encode()) == []
+    assert [m[2] for m in find(" é all rights reservd é ".encode())] == ["all-rights-reserved"]
+
+
 def test_language_model_on_held_out_rows(spark):
     draw = random.Random(4)
     syllables = {"aa": ["ba", "lo", "mi"], "bb": ["sch", "ung", "ver"]}
@@ -264,3 +273,43 @@ def test_conversations_share_first_turns_and_read_back(spark):
     for k, turns in talks.items():
         assert list(zip(back[k].roles, back[k].texts)) == [(r or "", x or "") for r, x in turns]
         assert back[k].loss_text == "".join(x for r, x in turns if r == "assistant")
+
+
+def test_quality_measures_equal_a_plain_version_on_odd_line_separators(spark, monkeypatch):
+    import re
+
+    draw = random.Random(6)
+    # odd separators and symbols, made up for the test
+    texts = ["".join(draw.choices(["a", "b ", "c ", " ", "\n", "\r\n", "\t", "\x0b", "\x0c", "\x85", " ", " ", "#", "|!", "é", "🙂 "], k=draw.randint(0, 80)))
+             for _ in range(400)] + [None, "a b c  ", "a b c \x85", "a b c\n", "one two one two one two", "x " * 300]
+
+    def measures(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        inside = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(inside)
+
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for found in (quality_rules.judged(docs(spark, texts), labels), _judged_with_long_texts(spark, monkeypatch, texts, labels)):
+        rows = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in found.collect()}
+        assert rows == {k: measures(t or "") for k, t in enumerate(texts)}
+
+
+def _judged_with_long_texts(spark, monkeypatch, texts, labels):
+    """The verdicts with a limit under which all texts with over three words count as very long."""
+    monkeypatch.setattr(quality_rules, "_REPEATS", quality_rules._REPEATS.replace(f"size(k) <= {quality_rules.PLACE}", "size(k) <= 1"))
+    return quality_rules.judged(docs(spark, texts), labels)
+
+
+@pytest.mark.parametrize("labelled", [True, False])
+def test_pipeline_over_small_rows(spark, tmp_path, labelled):
+    import corpus_pipeline
+
+    item = sentence(70, 30)
+    texts = [sentence(k, 80) for k in range(30)] + [sentence(1, 80) + " more", sentence(71, 60) + " " + item, "too short", None, "12 34 " * 40]
+    docs(spark, texts).withColumn("lang", F.lit("en" if labelled else None).cast("string")).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(k, 1) for k in range(30 if labelled else 0)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([("b", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(rows) == set(range(30)) and all(r.n_tokens > 80 and r.decoded for r in rows.values())

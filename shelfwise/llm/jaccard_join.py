@@ -18,6 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,23 +89,49 @@ def _may_link(similarity: float):
     return bound
 
 
+def _bitmap(numbers: DataFrame) -> np.ndarray:
+    """Bits of fixed size in which the slots of a one-column table's values are set."""
+    bits = np.zeros(1 << FILTER_BITS, bool)
+    bits[numbers.select(_slot(numbers.columns[0]).alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
+    return np.packbits(bits)
+
+
+def _slot(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS)).cast("int")
+
+
+def _held(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bitmap[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
+
+
 def _routes(profiles: DataFrame) -> DataFrame:
-    """(id, routes): the shingles by which each distinct set is routed."""
-    plain = profiles.select("id", F.explode(F.slice("smallest", 1, ROUTES)).alias("route"))
-    common = plain.groupBy("route").count().where(F.col("count") > COMMON).select("route", F.lit(True).alias("common"))
-    common = common.checkpoint()
-    touched = plain.join(common, "route", "left_semi").select("id").distinct()
-    wide = profiles.join(touched, "id", "left_semi").select("id", F.posexplode("smallest").alias("at", "route"))
-    wide = wide.join(common, "route", "left").groupBy("id").agg(
-        F.array_sort(F.collect_list(F.when(F.col("common").isNull(), F.col("at")))).alias("rare"),
-        F.count("*").alias("n"))
-    # with over a half of common shingles, a document also keeps its plain routes
-    kept = profiles.join(wide, "id", "left").select("id", F.when(
-        F.col("rare").isNull(), F.slice("smallest", 1, ROUTES)).otherwise(F.array_union(
-            F.transform(F.slice("rare", 1, ROUTES), lambda k: F.col("smallest")[k]),
-            F.when(F.size("rare") * 2 < F.col("n"), F.slice("smallest", 1, ROUTES)).otherwise(
-                F.array().cast("array<bigint>")))).alias("routes"))
-    return kept
+    """(id, routes): the shingles by which each distinct set is routed.
+
+    Common shingles are told by a bitmap. One that shares its slot counts as common for all documents alike,
+    which only makes them use their next one.
+    """
+    plain = profiles.select(F.explode(F.slice("smallest", 1, ROUTES)).alias("route"))
+    common = plain.groupBy("route").count().where(F.col("count") > COMMON).select("route")
+    bitmap = profiles.sparkSession.sparkContext.broadcast(_bitmap(common))
+
+    def run(batches):
+        for batch in batches:
+            lists, slots = batch.column(1), batch.column(2).flatten().to_numpy()
+            sizes = np.diff(lists.offsets.to_numpy())
+            starts = np.cumsum(sizes) - sizes
+            rare = ~_held(bitmap.value, slots)
+            before = np.concatenate([[0], np.cumsum(rare)])
+            own = before[starts + sizes] - before[starts]
+            # with over a half of common shingles, a document also keeps its plain routes
+            kept = rare & (before[1:] - np.repeat(before[starts], sizes) <= ROUTES)
+            kept |= np.repeat(own * 2 < sizes, sizes) & (np.arange(len(rare)) - np.repeat(starts, sizes) < ROUTES)
+            ends = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], starts + sizes])]
+            routes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lists.flatten().filter(pa.array(kept)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), routes], names=["id", "routes"])
+
+    kind = profiles.schema["id"].dataType.simpleString()
+    slots = F.transform("smallest", lambda x: F.pmod(F.xxhash64(x), F.lit(1 << FILTER_BITS)).cast("int"))
+    return profiles.select("id", "smallest", slots.alias("slots")).mapInArrow(run, f"id {kind}, routes array<bigint>")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, id_col: str, text_col: str, width: int,
@@ -115,14 +142,10 @@ def _verified(pairs: DataFrame, documents: DataFrame, id_col: str, text_col: str
     during the scan, and the joins are exact.
     """
     session = documents.sparkSession
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << FILTER_BITS)).cast("int")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot("id").alias("slot")).distinct()
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    bits[wanted.toPandas()["slot"].to_numpy(np.int64)] = True
-    bitmap = session.sparkContext.broadcast(np.packbits(bits))
+    bitmap = session.sparkContext.broadcast(_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
 
     def picked(slots: np.ndarray) -> np.ndarray:
-        return (bitmap.value[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
+        return _held(bitmap.value, slots)
 
     def make():
         def handle(ids, texts):
@@ -131,7 +154,7 @@ def _verified(pairs: DataFrame, documents: DataFrame, id_col: str, text_col: str
         return handle
 
     kind = documents.schema[id_col].dataType.simpleString()
-    sets = per_text(documents, id_col, text_col, f"id {kind}, shingles array<bigint>", make, HASHED_CHARS, (slot(id_col), picked))
+    sets = per_text(documents, id_col, text_col, f"id {kind}, shingles array<bigint>", make, HASHED_CHARS, (_slot(id_col), picked))
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))

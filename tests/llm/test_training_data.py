@@ -71,7 +71,9 @@ def test_blocks_read_from_any_position(values):
     assert (token_shards.unpack(starts, data, 1000, 1030) == values[1000:1030]).all()
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("common", [1000, 3])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(jaccard_join, "COMMON", common)
     texts = [None, "", "  ", "one two", "One two", sentence(5, 300)]
     for k in range(12):  # a chain of copies, each with some more words changed
         words = texts[5].split()

@@ -6,22 +6,29 @@
                                                       stream stock changes, replan per batch
     query DATASET NAME [--rows 20]                     show one job's result
 
-``--set NAME=VALUE`` changes a number or text of the policy, as in ``--set history_days=60``.
+    compare DATASET [--policy "NAME SETTING=VALUE ..."] [--as-of ...]
+                                                      totals of the plan under several policies
+
+``--set NAME=VALUE`` changes a setting of the policy, as in ``--set history_days=60``, ``--set freshness=24h`` or
+``--set "tiers=director:50000:finance;supervisor:0:shift_lead,buyer"``. A run also stores its alerts; one that
+stops on an error leaves a failed_run alert.
 Stored outputs go to --store (or shelfwise.store.dir / spark.checkpoint.dir).
 """
 
 from __future__ import annotations
 
 import argparse
-from dataclasses import replace
+import shlex
 from datetime import datetime, timezone
 
 from .plans import jobs
+from .plans.alerting import alerts_of_run, announced_failure
+from .plans.comparison import common_changes, policy_comparison
 from .plans.feeds_run import run_from_feeds
 from .plans.run import RunTargets, run_replenishment
 from .policy import Policy
 from .session import build_session
-from .sources import store
+from .sources import sinks, store
 from .sources.tables import InputTables
 
 
@@ -34,14 +41,7 @@ def _policy(as_of: str | None, settings: list[str]) -> Policy:
     moment = datetime.fromisoformat(as_of.replace("Z", "+00:00")) if as_of else _now()
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=timezone.utc)
-    policy = Policy(as_of=moment)
-    for setting in settings:
-        name, _, value = setting.partition("=")
-        kind = type(getattr(policy, name, None))
-        if kind not in (int, float, str):
-            raise ValueError(f"{name} is not a number or text of the policy")
-        policy = replace(policy, **{name: kind(value)})
-    return policy
+    return Policy(as_of=moment).with_settings(settings)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -65,7 +65,11 @@ def main(argv: list[str] | None = None) -> None:
         "--demand-table", default=None,
         help="maintained daily-demand table to plan from instead of the raw sales history",
     )
-    for command in (run, from_feeds, refresh):
+    compare = sub.add_parser("compare")
+    compare.add_argument("dataset")
+    compare.add_argument("--as-of", default=None)
+    compare.add_argument("--policy", action="append", default=[], metavar='"NAME SETTING=VALUE ..."')
+    for command in (run, from_feeds, refresh, compare):
         command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     query = sub.add_parser("query")
     query.add_argument("dataset")
@@ -86,8 +90,17 @@ def main(argv: list[str] | None = None) -> None:
         return
     targets = RunTargets.under(store.dataset_store(spark, args.dataset))
     tables = InputTables.load(spark, args.dataset)
+    if args.command == "compare":
+        named = {name: policy.with_settings(changes) for name, *changes in map(shlex.split, args.policy)}
+        policies = {"default": policy, **named} if named else common_changes(policy)
+        policy_comparison(tables, policies).show(len(policies), truncate=False)
+        return
     if args.command == "run":
-        result = run_replenishment(spark, tables, targets, policy)
+        alerts = f"{store.dataset_store(spark, args.dataset)}/run_alerts"
+        with announced_failure(spark, alerts, policy):
+            result = run_replenishment(spark, tables, targets, policy)
+        history = sinks.read_approval_lines(spark, targets.approval_queue)
+        sinks.write_run_alerts(lambda: alerts_of_run(tables, result.lines, history, policy), alerts, policy.alerts_id)
         print(f"{result.submission_id}: {result.lines.count()} approval lines stored")
         return
     from .streaming.streams import replenishment_refresh_stream

@@ -1,4 +1,4 @@
-"""Looking ahead and back: a demand forecast, and a replay of demand against the reorder policy."""
+"""Looking ahead and back: forecast demand, projected stock, weekly patterns, and a replay against the reorder policy."""
 
 from __future__ import annotations
 
@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..policy import Policy
+from .purchasing import expected_arrivals
 
 HELD_OUT_DAYS = 14
+PROJECTED_DAYS = 28
+PROFILE_WEEKS = 12
+#: Stock and demand below this count as none
+NOTHING = 1e-6
 
 
 def demand_forecast(daily: DataFrame, policy: Policy, days: int = HELD_OUT_DAYS) -> DataFrame:
@@ -102,3 +107,76 @@ def policy_backtest(daily: DataFrame, points: DataFrame, policy: Policy) -> Data
             F.col("s.ordered").alias("units_ordered"), F.col("s.stock").alias("closing_stock"),
         )
     )
+
+
+def stock_projection(availability: DataFrame, orders: DataFrame, policy: Policy, days: int = PROJECTED_DAYS) -> DataFrame:
+    """Each product's stock on the next ``days`` dates, the run's date first.
+
+    Orders arrive on their promised day, before the day's mean demand is served; demand that
+    finds no stock is lost. Overdue orders and those without a promised day never arrive. The
+    dates are folded in order over one row per product.
+    """
+    first, last = policy.run_date, policy.run_date + timedelta(days=days - 1)
+    arrivals = expected_arrivals(orders, first, last).groupBy("product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("expected_delivery", "arriving_units"))).alias("arriving")
+    )
+    none = F.lit(0.0)
+    demand = F.greatest("avg_daily_demand", none)
+
+    def amount(units):
+        return F.when(units < NOTHING, none).otherwise(units)
+
+    def next_date(past, date):
+        units = F.coalesce(F.col("arriving")[date], F.lit(0).cast("long"))
+        stock = F.coalesce(F.try_element_at(past, F.lit(-1))["closing_stock"], F.greatest("total_available", F.lit(0)))
+        return F.concat(past, F.array(F.struct(
+            date.alias("projection_date"), units.alias("arriving_units"),
+            amount(stock + units - demand).alias("closing_stock"), amount(demand - stock - units).alias("unmet_demand"),
+        )))
+
+    no_dates = F.array().cast(
+        "array<struct<projection_date: date, arriving_units: bigint, closing_stock: double, unmet_demand: double>>")
+    return (
+        availability.filter(F.col("avg_daily_demand").isNotNull())
+        .select("product_id", "total_available", "avg_daily_demand")
+        .join(arrivals, "product_id", "left")
+        .select("product_id", F.inline(F.aggregate(F.sequence(F.lit(first), F.lit(last)), no_dates, next_date)))
+    )
+
+
+def seasonal_demand_profile(daily: DataFrame, policy: Policy, weeks: int = PROFILE_WEEKS) -> DataFrame:
+    """Per analysed product and weekday (Monday is 1), mean demand, its ratio to the overall mean, and the share
+    of the variation between dates that weekdays explain.
+
+    It looks at the last ``weeks`` whole weeks before the run's date; dates without sales count 0. With the sums
+    per weekday and the sum of squares both variances are whole numbers over the same divisor, so they are
+    exact and one aggregate per product is enough.
+    """
+    date, units = F.col("transaction_date"), F.coalesce("daily_demand", F.lit(0))
+    first = policy.run_date - timedelta(days=7 * weeks)
+    inside = (date >= F.lit(first)) & (date < F.lit(policy.run_date))
+
+    def square(c):
+        return c.cast("decimal(18,0)") * c.cast("decimal(18,0)")
+
+    def weekday_sum(k):
+        return F.coalesce(F.sum(F.when(inside & (F.weekday(date) == k), units)), F.lit(0))
+
+    sums = F.col("sums")
+    total = F.aggregate(sums, F.lit(0).cast("long"), lambda a, b: a + b)
+    per_product = daily.groupBy("product_id").agg(
+        F.array(*[weekday_sum(k) for k in range(7)]).alias("sums"),
+        F.coalesce(F.sum(F.when(inside, square(units))), F.lit(0)).alias("squares"),
+        F.count(F.lit(1)).alias("days_of_history"),
+    ).filter(F.col("days_of_history") >= F.lit(policy.min_history_days)).select("*", total.alias("total"))
+    of_weekdays = sum((square(sums[k]) for k in range(1, 7)), square(sums[0]))
+    explained = 7 * of_weekdays - square(F.col("total"))
+    variation = 7 * weeks * F.col("squares") - square(F.col("total"))
+    mean = F.col("units") / F.lit(float(weeks))
+    return per_product.select(
+        "product_id", "total", F.try_divide(explained.cast("double"), variation.cast("double")).alias("explained_share"),
+        F.posexplode("sums").alias("day", "units"),
+    ).select(
+        "product_id", (F.col("day") + 1).cast("int").alias("weekday"), mean.alias("mean_demand"),
+        F.when(F.col("total") > 0, mean / (F.col("total") / F.lit(7.0 * weeks))).alias("seasonal_index"), "explained_share",
+    )

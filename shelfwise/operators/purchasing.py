@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +42,28 @@ def supplier_performance(orders: DataFrame, suppliers: DataFrame, policy: Policy
     )
 
 
-def open_quantities(orders: DataFrame) -> DataFrame:
-    """Per product, the units ordered and not yet received over its orders that were not cancelled.
-    An order that brought more than was ordered leaves nothing open."""
+def _still_open() -> F.Column:
+    """Units of an order that have not come yet; an order that brought more than was ordered leaves nothing open."""
     missing = F.col("quantity_ordered") - F.coalesce("quantity_received", F.lit(0))
+    return F.greatest(F.coalesce(missing, F.lit(0)), F.lit(0))
+
+
+def open_quantities(orders: DataFrame) -> DataFrame:
+    """Per product, the units ordered and not yet received over its orders that were not cancelled."""
     return (
         orders.filter(F.col("cancelled_at").isNull())
         .groupBy("product_id")
-        .agg(F.sum(F.greatest(F.coalesce(missing, F.lit(0)), F.lit(0))).alias("open_quantity"))
+        .agg(F.sum(_still_open()).alias("open_quantity"))
+    )
+
+
+def expected_arrivals(orders: DataFrame, first: date, last: date) -> DataFrame:
+    """Per product and promised day from ``first`` to ``last``, the open units of orders that were not cancelled."""
+    due = F.col("expected_delivery").between(F.lit(first), F.lit(last))
+    return (
+        orders.filter(F.col("cancelled_at").isNull() & due)
+        .groupBy("product_id", "expected_delivery")
+        .agg(F.sum(_still_open()).alias("arriving_units"))
     )
 
 

@@ -701,3 +701,100 @@ SELECT submission_id, approval_type, product_id, from_location, previous_submiss
        earlier AS approved_earlier
 FROM chain WHERE n > 1
 """
+
+STOCK_PROJECTION_SQL = _with(f"""
+SELECT * FROM (
+  WITH RECURSIVE due AS (
+    SELECT product_id, expected_delivery AS day,
+           SUM(GREATEST(COALESCE(quantity_ordered - COALESCE(quantity_received, 0), 0), 0)) AS units
+    FROM purchase_orders WHERE cancelled_at IS NULL GROUP BY ALL
+  ),
+  days AS (
+    SELECT product_id, CAST({AS_OF} AS DATE) - 1 AS day, CAST(0 AS BIGINT) AS arriving_units,
+           CAST(GREATEST(total_available, 0) AS DOUBLE) AS closing_stock, CAST(0 AS DOUBLE) AS unmet_demand,
+           GREATEST(avg_daily_demand, 0) AS demand
+    FROM avail WHERE avg_daily_demand IS NOT NULL
+    UNION ALL
+    SELECT s.product_id, s.day + 1, CAST(COALESCE(units, 0) AS BIGINT),
+           CASE WHEN closing_stock + COALESCE(units, 0) - demand >= 1e-6
+                THEN closing_stock + COALESCE(units, 0) - demand ELSE 0 END,
+           CASE WHEN demand - closing_stock - COALESCE(units, 0) >= 1e-6
+                THEN demand - closing_stock - COALESCE(units, 0) ELSE 0 END,
+           demand
+    FROM days s LEFT JOIN due ON due.product_id = s.product_id AND due.day = s.day + 1
+    WHERE s.day < CAST({AS_OF} AS DATE) + 27
+  )
+  SELECT product_id, day AS projection_date, arriving_units, closing_stock, unmet_demand
+  FROM days WHERE day >= CAST({AS_OF} AS DATE)
+)
+""")
+
+SEASONAL_DEMAND_PROFILE_SQL = _with(f"""
+SELECT product_id, CAST(weekday AS INTEGER) AS weekday, mean_demand,
+       CASE WHEN overall > 0 THEN mean_demand / overall END AS seasonal_index,
+       SUM(12 * (mean_demand - overall) ** 2) OVER (PARTITION BY product_id) / NULLIF(variation, 0) AS explained_share
+FROM (
+  SELECT product_id, weekday, AVG(demand) AS mean_demand, ANY_VALUE(overall) AS overall,
+         SUM(SUM((demand - overall) ** 2)) OVER (PARTITION BY product_id) AS variation
+  FROM (
+    SELECT s.product_id, isodow(day) AS weekday, COALESCE(daily_demand, 0) AS demand,
+           AVG(COALESCE(daily_demand, 0)) OVER (PARTITION BY s.product_id) AS overall
+    FROM stats s CROSS JOIN (SELECT CAST({AS_OF} AS DATE) - CAST(n AS INTEGER) AS day FROM range(1, 85) r(n))
+    LEFT JOIN daily d ON d.product_id = s.product_id AND d.transaction_date = day
+  ) GROUP BY product_id, weekday
+)
+""")
+
+EXCESS_STOCK_REPORT_SQL = _with(f"""
+SELECT product_id, available_units, units_sold, excess_units, excess_value,
+       CASE WHEN excess_value IS NOT NULL THEN
+         SUM(excess_value) OVER (ORDER BY excess_value DESC NULLS LAST, product_id ROWS UNBOUNDED PRECEDING)
+         / NULLIF(SUM(excess_value) OVER (), 0) END AS cumulative_share
+FROM (
+  SELECT product_id, available_units, units_sold, available_units - units_sold * 14 / 90.0 AS excess_units,
+         (available_units - units_sold * 14 / 90.0) * unit_cost AS excess_value
+  FROM (
+    SELECT product_id, CAST(SUM(quantity_available) AS BIGINT) AS available_units, ANY_VALUE(unit_cost) AS unit_cost,
+           GREATEST(COALESCE((SELECT CAST(SUM(daily_demand) AS BIGINT) FROM daily d
+                              WHERE d.product_id = s.product_id AND transaction_date < CAST({AS_OF} AS DATE)), 0), 0)
+             AS units_sold
+    FROM snapshot s GROUP BY product_id
+  )
+) WHERE excess_units > 0.000001
+""")
+
+APPROVED_ORDERS_RELEASE_SQL = f"""
+WITH decided AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY approval_type, product_id, from_location
+                               ORDER BY submitted_at DESC, line_id DESC) AS age
+  FROM approval_history
+  WHERE submitted_at <= {AS_OF} AND status IN ('approved', 'auto_approved', 'rejected')
+)
+SELECT line_id, approval_type, product_id, from_location, to_location, supplier_id, quantity, estimated_cost
+FROM decided d
+WHERE age = 1 AND status <> 'rejected' AND quantity > 0
+  AND (approval_type <> 'purchase_order'
+       OR supplier_id IN (SELECT supplier_id FROM suppliers)
+          AND NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.product_id = d.product_id AND cancelled_at IS NULL
+                          AND ordered_at BETWEEN d.submitted_at AND {AS_OF}))
+"""
+
+RUN_ALERTS_SQL = _with(f"""
+SELECT alert_type, subject, items, {AS_OF} AS created_at FROM (
+  SELECT 'critical_stock' AS alert_type, location_id AS subject, COUNT(*) AS items
+  FROM snapshot WHERE quantity_available < 5 GROUP BY location_id
+  UNION ALL
+  SELECT 'approval_required', submission_id, COUNT(*) FROM approved WHERE status = 'pending' GROUP BY submission_id
+  UNION ALL
+  SELECT 'data_quality', 'inventory_current.' || check_name, rows FROM ({INVENTORY_QUALITY_REPORT_SQL}) WHERE rows > 0
+  UNION ALL
+  SELECT 'data_quality', 'sales_transactions.' || check_name, rows FROM ({SALES_QUALITY_REPORT_SQL}) WHERE rows > 0
+  UNION ALL
+  SELECT 'failed_run', strftime(timezone('UTC', due), '%Y%m%d_%H%M%S'), 1
+  FROM (SELECT UNNEST(generate_series(
+          (SELECT time_bucket(INTERVAL 15 MINUTE, MIN(submitted_at)) FROM approval_history),
+          {AS_OF} - INTERVAL 15 MINUTE, INTERVAL 15 MINUTE)) AS due)
+  WHERE NOT EXISTS (SELECT 1 FROM approval_history
+                    WHERE submitted_at >= due AND submitted_at < due + INTERVAL 15 MINUTE)
+)
+""")

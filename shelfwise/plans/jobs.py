@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
-    approvals, notifications, outlook, purchasing, quality, rebalancing, reorder, run_history, stockouts, transfers,
+    approvals, excess, notifications, outlook, purchasing, quality, rebalancing, release, reorder, run_history, stockouts,
+    transfers,
 )
 from ..operators.changes import latest_stock_state
 from ..policy import Policy
 from ..sources import feeds, sinks, store
 from ..sources.tables import InputTables, read_table, table_path
 from ..streaming import streams
+from .alerting import alerts_of_run, announced_failure
+from .comparison import common_changes
+from .comparison import policy_comparison as compare_policies
 from .feeds_run import run_from_feeds
 from .replenishment import ReplenishmentPlan
 from .run import RunTargets, alert_id, run_replenishment
@@ -328,6 +332,24 @@ def net_replenishment_run(spark: SparkSession, root: str) -> DataFrame:
     return result.lines
 
 
+def policy_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """The whole plan under the default policy and its common changes; nothing is stored in the outputs of runs."""
+    return compare_policies(InputTables.load(spark, root), common_changes(Policy()))
+
+
+def run_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Plan, store every alert that the run must announce, and return them read back."""
+    policy, table = Policy(), f"{store.dataset_store(spark, root)}/run_alerts"
+    with announced_failure(spark, table, policy):
+        plan = approval_plan(spark, root)
+        lines = plan.approved_lines
+    sinks.write_run_alerts(
+        lambda: alerts_of_run(plan.tables, lines, read_table(spark, root, "approval_history"), policy),
+        table, policy.alerts_id,
+    )
+    return sinks.read_run_alerts(spark, table, [policy.alerts_id])
+
+
 def feeds_to_orders_run(spark: SparkSession, root: str) -> DataFrame:
     """Load the sales and stock feeds, plan from the stored tables and publish plain tables in a
     database named after the dataset's store folder."""
@@ -368,6 +390,32 @@ def policy_backtest(spark: SparkSession, root: str) -> DataFrame:
     return outlook.policy_backtest(plan.daily_demand, plan.reorder_point, plan.policy)
 
 
+def stock_projection(spark: SparkSession, root: str) -> DataFrame:
+    plan = plan_for(spark, root)
+    return outlook.stock_projection(plan.network_availability, read_table(spark, root, "purchase_orders"), plan.policy)
+
+
+def seasonal_demand_profile(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.seasonal_demand_profile(plan_for(spark, root).daily_demand, Policy())
+
+
+def excess_stock_report(spark: SparkSession, root: str) -> DataFrame:
+    plan = plan_for(spark, root)
+    return excess.excess_stock_report(plan.snapshot, plan.daily_demand, plan.policy)
+
+
+def approved_orders_release(spark: SparkSession, root: str) -> DataFrame:
+    """Store the orders that approved lines still need, and return them read back."""
+    policy = Policy()
+    lines = release.lines_to_release(
+        read_table(spark, root, "approval_history"), read_table(spark, root, "purchase_orders"),
+        read_table(spark, root, "suppliers"), policy,
+    )
+    table = f"{store.dataset_store(spark, root)}/order_release"
+    sinks.write_release(lines, table, policy.release_id)
+    return sinks.read_release(spark, table, [policy.release_id])
+
+
 # feeds ----------------------------------------------------------------------------------
 
 

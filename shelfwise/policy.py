@@ -32,6 +32,25 @@ DEFAULT_TIERS: tuple[ApprovalTier, ...] = (
 )
 
 
+UNITS = {"d": "days", "h": "hours", "m": "minutes", "s": "seconds"}
+
+
+def parse_duration(text: str) -> timedelta:
+    """A whole number with its unit, as in 24h or 90m."""
+    if text[-1:] not in UNITS or not text[:-1].isdigit():
+        raise ValueError(f"{text!r} is no duration such as 2d, 24h, 90m or 30s")
+    return timedelta(**{UNITS[text[-1]]: int(text[:-1])})
+
+
+def parse_tiers(text: str) -> tuple[ApprovalTier, ...]:
+    """Approval tiers as LEVEL:THRESHOLD:APPROVER,APPROVER, joined by semicolons."""
+    tiers = []
+    for part in text.split(";"):
+        level, threshold, approvers = part.split(":")
+        tiers.append(ApprovalTier(level.strip(), float(threshold), tuple(a.strip() for a in approvers.split(","))))
+    return tuple(tiers)
+
+
 def normal_quantile(level: float) -> float:
     """Standard normal quantile (the z score) of a service level."""
     return NormalDist().inv_cdf(level)
@@ -76,6 +95,18 @@ class Policy:
     def with_(self, **changes) -> "Policy":
         return replace(self, **changes)
 
+    def with_settings(self, settings: list[str]) -> "Policy":
+        """The policy with values given as text, each as NAME=VALUE."""
+        parsers = {timedelta: parse_duration, tuple: parse_tiers, int: int, float: float, str: str}
+        changes = {}
+        for setting in settings:
+            name, _, value = setting.partition("=")
+            parse = parsers.get(type(self.__dict__.get(name)))
+            if parse is None:
+                raise ValueError(f"the policy has no setting {name!r}")
+            changes[name] = parse(value)
+        return replace(self, **changes)
+
     @property
     def fresh_since(self) -> datetime:
         """Oldest last_updated that still counts as fresh (inclusive)."""
@@ -95,6 +126,14 @@ class Policy:
     def submission_id(self) -> str:
         return "APPROVAL_" + self.as_of.strftime("%Y%m%d_%H%M%S")
 
+    @property
+    def release_id(self) -> str:
+        return "RELEASE_" + self.as_of.strftime("%Y%m%d_%H%M%S")
+
+    @property
+    def alerts_id(self) -> str:
+        return "ALERTS_" + self.as_of.strftime("%Y%m%d_%H%M%S")
+
     @property
     def z_standard(self) -> float:
         return normal_quantile(self.service_level_standard)

@@ -52,7 +52,8 @@ TRANSFER_LANES = _struct(
 
 APPROVAL_HISTORY = _struct(
     ("line_id", _L), ("submission_id", _S), ("approval_type", _S), ("product_id", _L),
-    ("from_location", _S), ("quantity", _L), ("approved_at", _TS),
+    ("from_location", _S), ("to_location", _S), ("supplier_id", _L), ("quantity", _L),
+    ("estimated_cost", _D), ("status", _S), ("submitted_at", _TS), ("approved_at", _TS),
 )
 
 INPUTS: dict[str, T.StructType] = {
@@ -87,6 +88,14 @@ NOTIFICATION_OUTBOX = _struct(
     ("body", _S), ("sent_at", _TS), ("status", _S),
 )
 
+ORDER_RELEASE = _struct(
+    ("line_id", _L), ("approval_type", _S), ("product_id", _L), ("from_location", _S),
+    ("to_location", _S), ("supplier_id", _L), ("quantity", _L), ("estimated_cost", _D),
+    ("set_aside_reason", _S),
+)
+
+RUN_ALERTS = _struct(("alert_type", _S), ("subject", _S), ("items", _L), ("created_at", _TS))
+
 INVENTORY_STATE = _struct(*_STOCK_FIELDS, ("source_update_id", _L))
 
 INVENTORY_QUARANTINE = _struct(*_STOCK_FIELDS, ("reason", _S))

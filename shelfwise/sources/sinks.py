@@ -9,6 +9,7 @@ commit: a rerun replaces, never duplicates.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -66,6 +67,21 @@ def read_dashboard_alerts(
     return store.read_keyed(spark, table, schemas.DASHBOARD_ALERTS, alert_ids)
 
 
+def write_run_alerts(alerts: Callable[[], DataFrame], table: str, alerts_id: str) -> bool:
+    """Store all alerts of a run in place of earlier ones; a failure to build or store them is logged
+    and reported, never raised."""
+    try:
+        store.commit_keyed(alerts().select(*schemas.RUN_ALERTS.fieldNames()), table, alerts_id)
+        return True
+    except Exception:  # alerts must not fail the run
+        log.exception("run alerts %s were not written", alerts_id)
+        return False
+
+
+def read_run_alerts(spark: SparkSession, table: str, alerts_ids: list[str] | None = None) -> DataFrame:
+    return store.read_keyed(spark, table, schemas.RUN_ALERTS, alerts_ids)
+
+
 def write_outbox(
     outbox: DataFrame, table: str, submission_id: str, known_nonempty: bool = False
 ) -> bool:
@@ -82,6 +98,19 @@ def read_outbox(
     return store.read_keyed(spark, table, schemas.NOTIFICATION_OUTBOX, submission_ids)
 
 
+def write_release(lines: DataFrame, table: str, release_id: str) -> None:
+    """Store a release: its orders and, with a reason, the lines set aside."""
+    store.commit_keyed(lines.select(*schemas.ORDER_RELEASE.fieldNames()), table, release_id)
+
+
+def read_release(spark: SparkSession, table: str, release_ids: list[str] | None = None, set_aside: bool = False) -> DataFrame:
+    """The stored orders of releases, or the lines they set aside."""
+    lines = store.read_keyed(spark, table, schemas.ORDER_RELEASE, release_ids)
+    if set_aside:
+        return lines.filter("set_aside_reason IS NOT NULL")
+    return lines.filter("set_aside_reason IS NULL").drop("set_aside_reason")
+
+
 def publish(spark: SparkSession, name: str, table: str, schema: T.StructType, key: str | None = None) -> None:
     """Show stored rows in the catalog table ``name``: those of ``key``, or of every key.
 

@@ -236,6 +236,42 @@ def test_main_text_sets_aside_only_what_is_named_so(page, text):
     assert main_text.main_text(page, {main_text.TAG: -0.05}) == text
 
 
+def marked_page(k):
+    """A made-up page whose surroundings have no telling names."""
+    links = "".join(f"<li><a href=/{j}>{sentence(j, j + 2)}</a></li>" for j in range(k % 5 + 2))
+    body = "".join(f"<p>{sentence(j * k, j * k + 5 + 9 * j)}</p>" for j in range(1, 6))
+    return (f"<body><div><ul>{links}</ul></div><div>{sentence(k, k % 6 + 8)}</div><article><h1>{sentence(k, k % 8 + 6)}</h1>{body}</article>"
+            f"<div><p>Log in to read more offers</p></div><div>{sentence(k, k % 5 + 7)}</div></body>")
+
+
+def test_main_text_finds_the_article_without_telling_names():
+    pages = [marked_page(k) for k in range(40)]
+    weights = main_text.learn_weights(pages[:20])
+    for page in pages[20:]:
+        article = page[page.index("<article>"):page.index("</article>")]
+        expected = " ".join(b.text for b in main_text.blocks(article))
+        assert main_text.main_text(page, weights) == expected
+        # neither names nor an article element: paragraphs and headings still tell the article from the rest
+        plain = page.replace("article>", "div>").replace("<div><p>Log in to read more offers</p></div>", "")
+        assert main_text.main_text(plain, weights) == expected
+
+
+def test_main_text_is_the_best_of_all_regions():
+    rng = random.Random(4)
+    for _ in range(200):
+        page = "".join(rng.choice(["<p>{}</p>", "<ul><li><a>{}</a></ul>", "<div><div>{}</div></div>", "<hr><br>"]).format(
+            sentence(k, k + rng.randint(1, 40))) for k in range(rng.randint(0, 9)))
+        weights = {"p text 0": rng.uniform(-1, 1), "* text 1": rng.uniform(-1, 1), "* link 0": -1.0, "div text 0": -0.1, main_text.TAG: -0.5}
+        found = main_text.blocks(page)
+        gains = main_text.block_scores(found, weights)
+        score = {"": 0.0}
+        for a in range(len(found)):
+            for b in range(a, len(found)):
+                cost = sum(x.tags for x in found[a + 1:b + 1]) * weights[main_text.TAG]
+                score[" ".join(x.text for x in found[a:b + 1])] = sum(gains[a:b + 1]) + cost
+        assert score[main_text.main_text(page, weights)] == pytest.approx(max(score.values()))
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda h: datetime(2026, 1, 1, h)
     row = lambda k, url, h, kind, tag, **more: (k, url, at(h) if h is not None else None, kind, 200 if kind == "response" else 304,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .texts import slices
 
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 20
 #: Chunks of text whose ids are kept from block to block
 KEPT_CHUNKS = 300_000
 WORD_GAP, CHUNK_END = 10, 13
@@ -183,7 +183,7 @@ def bpe_round_trip(documents: DataFrame, definition: str, id_col: str = "doc_id"
     """Per document its token ids (little-endian unsigned 32-bit integers) and the text they decode to.
 
     A null or empty text has no ids and decodes to an empty text; repeated rows are encoded
-    each. Whole texts are encoded, in blocks of some millions of characters that share one
+    each. Whole texts are encoded, in blocks of about a million characters that share one
     index of pairs. Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)

@@ -30,3 +30,10 @@ def test_refresh_command_processes_arrived_changes_once(spark, store_dir, tmp_pa
     want = jobs.stream_replenishment_refresh(spark, root)
     assert len(got.collect()) > 0
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_compare_command_takes_named_policies(spark, store_dir, capsys):
+    main(["--store", store_dir, "compare", data_dir("sf0.001"), "--as-of", "2026-12-01T12:00:00Z",
+          "--policy", "fresher freshness=24h", "--policy", "two history_days=60 tiers=lead:0:a,b"])
+    shown = capsys.readouterr().out
+    assert all(f"|{name}" in shown for name in ("default", "fresher", "two")) and "lead" in shown

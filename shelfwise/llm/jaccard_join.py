@@ -2,8 +2,8 @@
 
 A document's word shingles are hashed into a fixed number of groups; the counts per
 group make it a point. The overlap of two sets is at most the sum of the smaller counts,
-so an R-tree over the points rules out most pairs, and the rest are verified on the
-whole shingle sets.
+so an R-tree over the points rules out most pairs. Finer counts, with more groups for a
+larger set, rule out most of what is left before whole shingle sets are compared.
 
 Trees are built per routing shingle, so none has to hold all documents: each document is
 routed by its smallest shingle hashes. A pair over the threshold t lacks a common one with
@@ -27,6 +27,8 @@ from .count_tree import LEAF, CountTree, leaf_pairs, overlap_needed
 from .texts import HASHED_CHARS, SPACED, WordRuns, per_text
 
 GROUPS = 64
+#: Most shingles per group, on average, in the finer counts; so few that a group's count fits a byte
+PER_GROUP = 4
 SKETCH = 64
 ROUTES = 16
 COMMON = 1000
@@ -53,8 +55,18 @@ def shingle_sets(texts: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], np.cumsum(fresh)])[starts], hashes[fresh[:-1]]
 
 
+def fine_counts(starts: np.ndarray, found: np.ndarray) -> list[bytes]:
+    """Per set its counts in GROUPS groups, doubled until they hold PER_GROUP shingles or fewer on average."""
+    sizes = np.diff(starts)
+    groups = GROUPS << np.ceil(np.log2(np.maximum(1, sizes / (GROUPS * PER_GROUP)))).astype(np.int64)
+    ends = np.cumsum(groups)
+    group = np.repeat(ends - groups, sizes) + (found & np.repeat(groups - 1, sizes).astype(np.uint64)).astype(np.int64)
+    data = np.minimum(np.bincount(group, minlength=groups.sum()), 255).astype(np.uint8).tobytes()
+    return [data[b - n:b] for b, n in zip(ends.tolist(), groups.tolist())]
+
+
 def shingle_profiles(documents: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """Per document: n_shingles, a digest of the whole set, its smallest hashes and its group counts."""
+    """Per document: n_shingles, a digest of the whole set, its smallest hashes and its group counts, coarse and fine."""
 
     def make():
         def handle(ids, texts):
@@ -69,24 +81,38 @@ def shingle_profiles(documents: DataFrame, id_col: str, text_col: str, width: in
             return {id_col: ids, "n_shingles": sizes,
                     "digest": [d if n else None for d, n in zip(digests.tolist(), sizes.tolist())],
                     "smallest": [signed[a:min(a + SKETCH, b)] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())],
-                    "counts": [g.tobytes() if n else None for g, n in zip(groups, sizes.tolist())]}
+                    "counts": [g.tobytes() if n else None for g, n in zip(groups, sizes.tolist())],
+                    "fine": fine_counts(starts, found)}
         return handle
 
     kind = documents.schema[id_col].dataType.simpleString()
     return per_text(documents, id_col, text_col, f"`{id_col}` {kind}, n_shingles bigint, digest bigint, "
-                    "smallest array<bigint>, counts binary", make, HASHED_CHARS)
+                    "smallest array<bigint>, counts binary, fine binary", make, HASHED_CHARS)
 
 
 def _points(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.int32).reshape(-1, GROUPS)
 
 
-def _may_link(similarity: float):
+def may_link(a: bytes, b: bytes, similarity: float) -> bool:
+    """Whether two sets with these fine counts can reach the threshold."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    n, m = int(x.sum()), int(y.sum())
+    if min(n, m) < max(n, m) * similarity - 1e-6:
+        return False
+    if len(x) < len(y):
+        y = y.reshape(-1, len(x)).sum(axis=0)
+    return bool(np.minimum(x, y).sum() >= overlap_needed(n, m, similarity))
+
+
+def _close(pairs: DataFrame, profiles: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) that their fine counts do not rule out."""
     @F.pandas_udf("boolean")
     def bound(a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = _points(a), _points(b)
-        return pd.Series(np.minimum(x, y).sum(axis=1) >= overlap_needed(x.sum(axis=1), y.sum(axis=1), similarity))
-    return bound
+        return pd.Series([may_link(x, y, similarity) for x, y in zip(a, b)], dtype=bool)
+
+    return pairs.join(profiles.select(F.col("id").alias("a"), F.col("fine").alias("x")), "a").join(
+        profiles.select(F.col("id").alias("b"), F.col("fine").alias("y")), "b").where(bound("x", "y")).select("a", "b")
 
 
 def _bitmap(numbers: DataFrame) -> np.ndarray:
@@ -244,18 +270,15 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
     profiles = shingle_profiles(documents, id_col, text_col, width).withColumn(
         "digest", F.coalesce("digest", F.xxhash64(id_col))).checkpoint()
     same = profiles.groupBy("n_shingles", "digest").agg(F.min(id_col).alias("id"))
-    distinct = profiles.where("n_shingles > 0").withColumnRenamed(id_col, "id").join(
-        same, ["n_shingles", "digest", "id"], "left_semi").dropDuplicates(["id"])
+    # equal sets have equal profiles, so the first one found serves for all
+    distinct = profiles.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(
+        F.min(id_col).alias("id"), *[F.first(c).alias(c) for c in ("smallest", "counts", "fine")]).checkpoint()
     routed = _routes(distinct).checkpoint()
     routes = routed.select("id", F.explode("routes").alias("route"))
     first = routes.groupBy("route").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
     shared = routes.join(first.select("route", "b"), "route").withColumnRenamed("id", "a").checkpoint()
-    points = distinct.select("id", "counts")
     # every document against the first one on each of its routes
-    near = shared.where("a > b").select("a", "b").distinct().join(
-        points.select(F.col("id").alias("a"), F.col("counts").alias("x")), "a").join(
-        points.select(F.col("id").alias("b"), F.col("counts").alias("y")), "b").where(
-        _may_link(similarity)("x", "y")).select("a", "b").checkpoint()
+    near = _close(shared.where("a > b").select("a", "b").distinct(), distinct, similarity).checkpoint()
     links = _verified(near, documents, id_col, text_col, width, percent).checkpoint()
     groups = connected_components(links)
     # then the routes on which several groups meet
@@ -263,8 +286,10 @@ def similar_documents(documents: DataFrame, id_col: str = "doc_id", text_col: st
         groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_routes = member.groupBy("route").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     meeting = member.join(open_routes.select("route"), "route", "left_semi").join(
-        distinct.select("id", "n_shingles", "counts"), "id").join(routed, "id").checkpoint()
-    rest = _tree_pairs(meeting, similarity, kind).join(near, ["a", "b"], "left_anti").checkpoint()
+        distinct.select("id", "n_shingles", "counts"), "id").join(routed, "id").where(
+        F.array_contains("routes", F.col("route"))).checkpoint()
+    rest = _tree_pairs(meeting, similarity, kind).join(near, ["a", "b"], "left_anti")
+    rest = _close(rest, distinct, similarity).checkpoint()
     more = _verified(rest, documents, id_col, text_col, width, percent)
     groups = connected_components(links.union(more))
     return profiles.select(id_col, "n_shingles", "digest").join(same, ["n_shingles", "digest"]).join(

@@ -150,12 +150,13 @@ def keep_identified(documents: DataFrame, model: LanguageModel | None, text_col:
     def run(batches):
         model = shared.value
         for batch in batches:
-            texts = batch.column(text_col)
-            kept = []
+            texts, first = batch.column(text_col), 0
             for _, some in slices([pa.RecordBatch.from_arrays([texts, texts], ["id", "text"])]):
                 sure = model.confidence(some).max(axis=1) >= model.threshold
-                kept += [bool(s) and any(map(str.isalpha, t)) for s, t in zip(sure, some)]
-            yield batch.filter(pa.array(kept, pa.bool_()))
+                kept = [bool(s) and any(map(str.isalpha, t)) for s, t in zip(sure, some)]
+                # rows leave slice by slice, so that no second copy of the whole batch is held
+                yield batch.slice(first, len(some)).filter(pa.array(kept, pa.bool_()))
+                first += len(some)
 
     return documents.mapInArrow(run, documents.schema)
 

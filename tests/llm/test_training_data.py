@@ -94,6 +94,19 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, common):
     assert [(rows[k].n_shingles, rows[k].component_id) for k in range(len(texts))] == list(zip(map(len, sets), group))
 
 
+def test_fine_counts_rule_out_large_sets_that_share_half():
+    draw = np.random.default_rng(3)
+    pool = draw.integers(0, 1 << 63, 9000).astype(np.uint64)
+    sets = [pool[:3000], pool[1000:4000], pool[200:3200], pool[:3500], pool[:20], pool[:4000], pool[5:4100]]
+    fine = jaccard_join.fine_counts(np.cumsum([0, *map(len, sets)]), np.concatenate(sets))
+    for a, x in zip(fine, sets):
+        for b, y in zip(fine, sets):
+            if 100 * len(np.intersect1d(x, y)) >= 85 * len(np.union1d(x, y)):
+                assert jaccard_join.may_link(a, b, 0.85)
+    assert not jaccard_join.may_link(fine[0], fine[1], 0.85)
+    assert not jaccard_join.may_link(fine[0], fine[4], 0.85)
+
+
 def test_count_tree_loses_no_similar_pair():
     draw = np.random.default_rng(1)
     points = draw.poisson(4, (300, 16))

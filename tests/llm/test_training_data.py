@@ -94,6 +94,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, common):
     assert [(rows[k].n_shingles, rows[k].component_id) for k in range(len(texts))] == list(zip(map(len, sets), group))
 
 
+def test_all_texts_of_a_repeated_id_are_compared(spark):
+    first, second = sentence(21, 80), sentence(22, 80)
+    rows = [(1, first), (1, second), (2, first + " more"), (3, second + " more")]
+    found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), width=4, percent=85)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_fine_counts_rule_out_large_sets_that_share_half():
     draw = np.random.default_rng(3)
     pool = draw.integers(0, 1 << 63, 9000).astype(np.uint64)

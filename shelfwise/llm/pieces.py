@@ -7,6 +7,7 @@ pieces not met before are worked out, and the runs of values are then put in tex
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,18 @@ def runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarr
     return values[np.repeat(starts - before, counts) + np.arange(counts.sum())]
 
 
+def extended(array: np.ndarray | None, used: int, more: np.ndarray) -> np.ndarray:
+    """The array with `more` after its first `used` entries. Its room doubles when it runs out, so that entries are
+    not copied for every addition."""
+    if array is None or used + len(more) > len(array):
+        larger = np.empty((max(2 * used, used + len(more)), *more.shape[1:]), more.dtype)
+        if used:
+            larger[:used] = array[:used]
+        array = larger
+    array[used:used + len(more)] = more
+    return array
+
+
 class PieceValues:
     """Runs of values of distinct pieces. `learn` gives, for a list of pieces, the number of values of each and
     all values in a row (any type or width). What is known is dropped beyond MOST_PIECES."""
@@ -31,21 +44,25 @@ class PieceValues:
 
     def _clear(self) -> None:
         self.place: dict[str, int] = {}
-        self.counts, self.ends, self.values = np.empty(0, np.int64), np.empty(0, np.int64), None
+        self.counts, self.starts, self.values, self.held = None, None, None, 0
 
     def _places(self, pieces: list[str]) -> np.ndarray:
         """Where each of these distinct pieces is kept."""
-        fresh = [p for p in pieces if p not in self.place]
-        if fresh:
+        at = np.fromiter(map(self.place.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(at < 0)
+        if len(new):
             if len(self.place) > MOST_PIECES:
                 self._clear()
-                fresh = pieces
+                new = np.arange(len(pieces))
+            fresh, known = [pieces[k] for k in new.tolist()], len(self.place)
             counts, values = self.learn(fresh)
-            self.place.update(zip(fresh, range(len(self.place), len(self.place) + len(fresh))))
-            self.counts = np.concatenate([self.counts, counts])
-            self.values = values if self.values is None else np.concatenate([self.values, values])
-            self.ends = np.cumsum(self.counts)
-        return np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
+            self.place.update(zip(fresh, range(known, known + len(fresh))))
+            self.counts = extended(self.counts, known, counts)
+            self.starts = extended(self.starts, known, self.held + np.cumsum(counts) - counts)
+            self.values = extended(self.values, self.held, values)
+            self.held += len(values)
+            at[new] = np.arange(known, known + len(fresh))
+        return at
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All values of the texts in a row, and where each text's end."""
@@ -54,4 +71,4 @@ class PieceValues:
         at = self._places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
         counts = self.counts[at]
         ends = np.concatenate([[0], np.cumsum(counts)])
-        return runs(self.values, self.ends[at] - counts, counts), ends[cut.offsets.to_numpy()[1:]]
+        return runs(self.values, self.starts[at], counts), ends[cut.offsets.to_numpy()[1:]]

@@ -39,9 +39,11 @@ def pack_block(values: np.ndarray) -> bytes:
     """A block of ids as header (least id, width, count, exceptions), packed differences and exceptions."""
     least = int(values.min())
     over = (values - np.uint32(least)).astype(np.uint32)
-    width = int(np.percentile(over, FITTING, method="higher")).bit_length()
+    fitting = -(-(len(over) - 1) * FITTING // 100)
+    width = int(np.partition(over, fitting)[fitting]).bit_length()
     out = np.flatnonzero(over >> np.uint32(width)) if width < 32 else np.empty(0, np.int64)
-    bits = np.unpackbits(over.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)[:, 32 - width:]
+    size = 2 if width <= 16 else 4
+    bits = np.unpackbits(over.astype(f">u{size}").view(np.uint8)).reshape(-1, 8 * size)[:, 8 * size - width:]
     return b"".join([HEADER.pack(least, width, len(values), len(out)), np.packbits(bits).tobytes(),
                      out.astype("<u2").tobytes(), over[out].astype("<u4").tobytes()])
 
@@ -49,13 +51,10 @@ def pack_block(values: np.ndarray) -> bytes:
 def unpack_block(data: bytes, start: int) -> np.ndarray:
     least, width, count, exceptions = HEADER.unpack_from(data, start)
     at, size = start + HEADER.size, (width * count + 7) // 8
-    over = np.zeros((count, 4), np.uint8)
-    if width:
-        bits = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=width * count).reshape(count, width)
-        full = np.zeros((count, 32), np.uint8)
-        full[:, 32 - width:] = bits
-        over = np.packbits(full, axis=1)
-    over = over.view(">u4").ravel().astype(np.uint32)
+    wide = 2 if width <= 16 else 4
+    full = np.zeros((count, 8 * wide), np.uint8)
+    full[:, 8 * wide - width:] = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=width * count).reshape(count, width)
+    over = np.packbits(full).view(f">u{wide}").astype(np.uint32)
     at += size
     if exceptions:
         over[np.frombuffer(data, "<u2", exceptions, at)] = np.frombuffer(data, "<u4", exceptions, at + 2 * exceptions)
@@ -199,7 +198,8 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                     "start": pa.array(row["start"] + np.cumsum([0, *row["lengths"]])[:-1], pa.int64()),
                     "tokens": pa.array(out, pa.binary())})
 
-    return stored.join(offsets, ["shard", "segment"]).select("ids", "lengths", "start", "block_starts", "blocks").mapInArrow(
+    # offsets have one short row per segment, so the ids themselves need not be shuffled
+    return stored.join(F.broadcast(offsets), ["shard", "segment"]).select("ids", "lengths", "start", "block_starts", "blocks").mapInArrow(
         run, f"id {kind}, start bigint, tokens binary")
 
 

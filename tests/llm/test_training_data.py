@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from datetime import datetime
 
 import numpy as np
@@ -63,6 +64,18 @@ def test_token_shards_round_trip(spark, tmp_path):
         at += len(ids)
 
 
+def test_stored_ids_are_read_without_a_shuffle(spark, tmp_path):
+    definition = pair_index_bpe.read_definition(name="byte_bpe_50k.json")
+    token_shards.write_token_shards(docs(spark, ["one", "two"]), definition, str(tmp_path / "shards"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = token_shards.read_token_shards(spark, str(tmp_path / "shards"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"\w+Join", plan).group() == "BroadcastHashJoin"
+
+
 @pytest.mark.parametrize("values", [range(3000), [7] * 1024, [0] * 1000 + [4_000_000_000] * 5, [1]])
 def test_blocks_read_from_any_position(values):
     values = np.array(values, np.uint32)
